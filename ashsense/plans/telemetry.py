@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import MICROS, micros, nan_to_null
 from ..operators import ordered, scan
 from ..sources import metadata
-from ..sources.tables import read_table
+from ..session import cut_lineage, stage
+from ..sources.tables import read_table, table_path
 
 # Export headers for the primary feeder reading and its fallback.
 PRIMARY_FEEDER = "ash_feeder_pv"
@@ -203,11 +204,16 @@ def clean_telemetry(
     one rejected row splits a run.  Sessions shorter than ``min_rows`` are
     dropped; ids are not renumbered.
     """
-    kept = fill_and_filter(repaired, targets, bounds)
+    kept = cut_lineage(fill_and_filter(repaired, targets, bounds), "operating")
+    return sessions_of(kept, repaired.columns, gap_s, min_rows)
+
+
+def sessions_of(kept: DataFrame, columns: Sequence[str], gap_s: float = 10, min_rows: int = 100) -> DataFrame:
+    """Sessions of kept rows, keeping those of at least ``min_rows`` rows."""
     sessions = operating_sessions(kept, gap_s)
     sizes = session_sizes(sessions, min_rows).where("kept").select("asset_id", "session_id")
     out = sessions.join(sizes, on=["asset_id", "session_id"], how="left_semi")
-    cols = [c for c in repaired.columns if c not in ("asset_id", "ts", "row_no")]
+    cols = [c for c in columns if c not in ("asset_id", "ts", "row_no")]
     return out.select("asset_id", "ts", "session_id", *cols)
 
 
@@ -221,19 +227,33 @@ def load_tables(spark: SparkSession, folder: str) -> Loaded:
     return load_telemetry(read_table(spark, folder, "separator_log"), read_table(spark, folder, "tag_map"), read_table(spark, folder, "tag_catalog"))
 
 
+def _inputs(folder: str) -> tuple[str, ...]:
+    return tuple(table_path(folder, t) for t in ("separator_log", "tag_map", "tag_catalog"))
+
+
 def telemetry_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed telemetry of the tables in ``folder``."""
-    return load_tables(spark, folder).telemetry
+    """Typed telemetry of the tables in ``folder`` (a stage table)."""
+    return stage(spark, "telemetry", _inputs(folder), lambda: load_tables(spark, folder).telemetry)
 
 
 def repaired_from(spark: SparkSession, folder: str) -> DataFrame:
-    t = telemetry_from(spark, folder)
-    return repair_cadence(t).select("asset_id", "ts", "row_no", *clean_order(value_columns(t)))
+    """Telemetry with one-minute stretches repaired (a stage table)."""
+
+    def build():
+        t = telemetry_from(spark, folder)
+        return repair_cadence(t).select("asset_id", "ts", "row_no", *clean_order(value_columns(t)))
+
+    return stage(spark, "repaired", _inputs(folder), build)
+
+
+def kept_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled rows in normal operation, before sessions (a stage table)."""
+    return stage(spark, "operating", _inputs(folder), lambda: fill_and_filter(repaired_from(spark, folder)))
 
 
 def clean_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean telemetry of the tables in ``folder``."""
-    return clean_telemetry(repaired_from(spark, folder))
+    """Clean telemetry of the tables in ``folder`` (a stage table)."""
+    return stage(spark, "clean", _inputs(folder), lambda: sessions_of(kept_from(spark, folder), repaired_from(spark, folder).columns))
 
 
 # ---------------------------------------------------------------------------

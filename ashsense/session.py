@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "ashsense", shuffle_partitions: int | None = None) -> SparkSession:
@@ -71,3 +71,57 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+# Stage tables -----------------------------------------------------------------
+#
+# Long plans that scan their input several times (each distributed prefix scan
+# reads its input for the bucket summaries and again for the carry-in join)
+# are cut into stages: a stage is written as Parquet under the shared folder
+# and read back, which cuts the lineage, gives the optimizer true sizes, and
+# survives the loss of executors.  A stage built from the same inputs in the
+# same application is written once and reused.
+
+_STAGES: dict[tuple, str] = {}
+
+
+def _input_signature(spark: SparkSession, paths: tuple[str, ...]) -> tuple:
+    """Sizes and modification times of input paths, so a changed input rebuilds a stage."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            sig.append((p, None))
+            continue
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        sig.append((p, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+    return tuple(sig)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet stage under the shared folder and read it back."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+def stage(spark: SparkSession, name: str, inputs: tuple[str, ...], build) -> DataFrame:
+    """The stage ``name`` built from ``inputs`` by ``build()``, written once per application."""
+    key = (spark.sparkContext.applicationId, name, _input_signature(spark, tuple(inputs)))
+    path = _STAGES.get(key)
+    if path is None or not _exists(spark, path):
+        path = new_output_dir(spark, name)
+        build().write.mode("error").parquet(path)
+        _STAGES[key] = path
+    return spark.read.parquet(path)
