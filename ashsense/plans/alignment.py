@@ -186,7 +186,7 @@ def build_training_set_job(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the alignment jobs.
 
 ASOF_NEXT_SAMPLE_CTE = f"""{T.CLEAN_TELEMETRY_CTE},
-asof AS (
+next_sample AS (
   SELECT *,
     first_value(CASE WHEN lab_yield IS NOT NULL THEN ts END IGNORE NULLS) OVER w AS sample_ts,
     first_value(lab_yield IGNORE NULLS) OVER w AS label
@@ -194,7 +194,7 @@ asof AS (
   WINDOW w AS (PARTITION BY asset_id, session_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 ),
 aligned AS (
-  SELECT *, (epoch_us(sample_ts) - epoch_us(ts)) / 1e6 AS countdown FROM asof WHERE sample_ts IS NOT NULL
+  SELECT *, (epoch_us(sample_ts) - epoch_us(ts)) / 1e6 AS countdown FROM next_sample WHERE sample_ts IS NOT NULL
 ),
 countdown_steps AS (
   SELECT *, CASE WHEN countdown > lag(countdown) OVER (PARTITION BY asset_id ORDER BY ts) THEN 1 ELSE 0 END AS st FROM aligned

@@ -256,6 +256,21 @@ def clean_from(spark: SparkSession, folder: str) -> DataFrame:
     return stage(spark, "clean", _inputs(folder), lambda: sessions_of(kept_from(spark, folder), repaired_from(spark, folder).columns))
 
 
+def load_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed telemetry, one row per asset and time, in catalog names."""
+    return telemetry_from(spark, folder)
+
+
+def repair_cadence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Telemetry with one-minute stretches filled to the 10 s grid."""
+    return repaired_from(spark, folder)
+
+
+def clean_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Long gap-free runs of normal operation with a session id."""
+    return clean_from(spark, folder)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the telemetry jobs return on the
 # separator tables; the test-suite compares the Spark jobs with it.
