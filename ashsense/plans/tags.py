@@ -26,8 +26,12 @@ CATALOG_PV_TAGS_SQL = "SELECT name, variable_name FROM tag_catalog WHERE propert
 
 RESOLVE_TAG_MAP_SQL = """WITH live AS (
   SELECT historian_tag, arg_max(opc_tag, line_no) AS opc_tag FROM tag_map GROUP BY historian_tag
+), named AS (
+  SELECT DISTINCT name, variable_name FROM tag_catalog WHERE property = 'pv' AND name IS NOT NULL
 ), pv AS (
-  SELECT variable_name, min(name) AS name FROM tag_catalog WHERE property = 'pv' AND name IS NOT NULL GROUP BY variable_name
+  SELECT variable_name, arg_min(name, (claims, name)) AS name
+  FROM named JOIN (SELECT name, count(*) AS claims FROM named GROUP BY name) USING (name)
+  GROUP BY variable_name
 )
 SELECT live.historian_tag, nullif(live.opc_tag, '') AS opc_tag, pv.name
 FROM live LEFT JOIN pv ON nullif(live.opc_tag, '') = pv.variable_name"""

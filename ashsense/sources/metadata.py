@@ -26,19 +26,28 @@ def resolve_tag_map(tag_map: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each export header's live tag (the latest map line wins) and catalog name.
 
     An empty tag means the header is unmapped (NULL).  The name comes from
-    the catalog's process-value row with exactly that tag.
+    the catalog's process-value row with exactly that tag; where the catalog
+    lists one tag under several names, the name that no other tag uses wins,
+    then the alphabetically first.
     """
     live = tag_map.groupBy("historian_tag").agg(F.max_by("opc_tag", "line_no").alias("opc_tag"))
     live = live.withColumn("opc_tag", F.when(F.col("opc_tag") != "", F.col("opc_tag")))
-    pv = catalog_pv_tags(catalog).where(F.col("name").isNotNull())
-    pv = pv.groupBy("variable_name").agg(F.min("name").alias("name"))
+    pv = catalog_pv_tags(catalog).where(F.col("name").isNotNull()).distinct()
+    # a tag listed under several names takes the one no other tag claims (then the least)
+    claims = pv.groupBy("name").agg(F.count(F.lit(1)).alias("_claims"))
+    pv = pv.join(claims, "name").groupBy("variable_name").agg(F.min_by("name", F.struct("_claims", "name")).alias("name"))
     return live.join(F.broadcast(pv), live.opc_tag == pv.variable_name, "left").select(live.historian_tag, live.opc_tag, pv.name)
 
 
 def header_names(tag_map: DataFrame, catalog: DataFrame) -> dict[str, str]:
     """Export header to catalog name, for headers that resolve to a name."""
-    rows = resolve_tag_map(tag_map, catalog).where(F.col("name").isNotNull()).limit(MAX_METADATA_ROWS).collect()
-    return {r["historian_tag"]: r["name"] for r in rows}
+    rows = resolve_tag_map(tag_map, catalog).where(F.col("name").isNotNull()).orderBy("historian_tag").limit(MAX_METADATA_ROWS).collect()
+    out: dict[str, str] = {}
+    for r in rows:
+        # two headers resolving to one name would give two equal column names
+        if r["name"] not in out.values():
+            out[r["historian_tag"]] = r["name"]
+    return out
 
 
 def parse_lag_spec(spec: DataFrame, target: str | None = None) -> DataFrame:
