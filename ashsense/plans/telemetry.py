@@ -227,13 +227,13 @@ def load_tables(spark: SparkSession, folder: str) -> Loaded:
     return load_telemetry(read_table(spark, folder, "separator_log"), read_table(spark, folder, "tag_map"), read_table(spark, folder, "tag_catalog"))
 
 
-def _inputs(folder: str) -> tuple[str, ...]:
+def table_inputs(folder: str) -> tuple[str, ...]:
     return tuple(table_path(folder, t) for t in ("separator_log", "tag_map", "tag_catalog"))
 
 
 def telemetry_from(spark: SparkSession, folder: str) -> DataFrame:
     """Typed telemetry of the tables in ``folder`` (a stage table)."""
-    return stage(spark, "telemetry", _inputs(folder), lambda: load_tables(spark, folder).telemetry)
+    return stage(spark, "telemetry", table_inputs(folder), lambda: load_tables(spark, folder).telemetry)
 
 
 def repaired_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,17 +243,17 @@ def repaired_from(spark: SparkSession, folder: str) -> DataFrame:
         t = telemetry_from(spark, folder)
         return repair_cadence(t).select("asset_id", "ts", "row_no", *clean_order(value_columns(t)))
 
-    return stage(spark, "repaired", _inputs(folder), build)
+    return stage(spark, "repaired", table_inputs(folder), build)
 
 
 def kept_from(spark: SparkSession, folder: str) -> DataFrame:
     """Filled rows in normal operation, before sessions (a stage table)."""
-    return stage(spark, "operating", _inputs(folder), lambda: fill_and_filter(repaired_from(spark, folder)))
+    return stage(spark, "operating", table_inputs(folder), lambda: fill_and_filter(repaired_from(spark, folder)))
 
 
 def clean_from(spark: SparkSession, folder: str) -> DataFrame:
     """Clean telemetry of the tables in ``folder`` (a stage table)."""
-    return stage(spark, "clean", _inputs(folder), lambda: sessions_of(kept_from(spark, folder), repaired_from(spark, folder).columns))
+    return stage(spark, "clean", table_inputs(folder), lambda: sessions_of(kept_from(spark, folder), repaired_from(spark, folder).columns))
 
 
 def load_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
