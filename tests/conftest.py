@@ -76,14 +76,37 @@ def normalise(rows, places: int = 6):
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _raw(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    return _norm(v, 15) if not isinstance(v, float) else v
+
+
 def assert_same(spark_df, con, sql: str, places: int = 6):
-    """Same rows (as a multiset), same column names, floats compared after rounding."""
+    """Same rows (as a multiset) and column names; floats equal to a relative 1e-9.
+
+    Rows are put in order by their values rounded to ``places`` decimals.
+    """
     got = spark_df.collect()
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
     want = rel.fetchall()
     assert list(spark_df.columns) == names
-    g, w = normalise(got, places), normalise(want, places)
-    assert len(g) == len(w)
-    bad = [(a, b) for a, b in zip(g, w) if a != b]
+    assert len(got) == len(want)
+
+    def ordered(rows):
+        return [r for _, r in sorted(((normalise([r], places)[0], tuple(_raw(v) for v in r)) for r in rows), key=lambda p: _key(p[0]))]
+
+    g, w = ordered(got), ordered(want)
+    bad = [(a, b) for a, b in zip(g, w) if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b))]
     assert not bad, bad[:3]
+
+
+def _key(r):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
