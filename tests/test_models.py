@@ -19,9 +19,11 @@ FEATS = list(T.CANDIDATE_SENSORS)
 def nipals(X, y, k):
     X, y = X.copy(), y.copy()
     W, P, Q = [], [], []
+    norm0 = np.linalg.norm(X.T @ y)
     for _ in range(k):
         xy = X.T @ y
-        if np.linalg.norm(xy) == 0:
+        # X'y that is zero up to rounding ends the components
+        if np.linalg.norm(xy) <= 1e-12 * norm0:
             break
         w = xy / np.linalg.norm(xy)
         t = X @ w
