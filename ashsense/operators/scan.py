@@ -124,6 +124,22 @@ def running_sum(df: DataFrame, o: Ordering, cols: Mapping[str, str | Column], re
     return d.drop(*drop)
 
 
+def running_max(df: DataFrame, o: Ordering, cols: Mapping[str, str | Column], inclusive: bool = True) -> DataFrame:
+    """Add the running maximum of each expression so far (strictly before the row with ``inclusive=False``)."""
+    names = list(cols)
+    tmp = {n: f"_rm_v{i}" for i, n in enumerate(names)}
+    d = df.withColumn(BUCKET, o.bucket).withColumns({tmp[n]: _c(cols[n]) for n in names})
+    w = _local_window(o, False).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    d = d.withColumns({f"{t}_loc": F.max(F.col(t)).over(w) for t in tmp.values()})
+    summary = d.groupBy(*o.keys, BUCKET).agg(*[F.max(t).alias(t) for t in tmp.values()])
+    sw = _summary_window(o, False).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*o.keys, BUCKET, *[F.max(t).over(sw).alias(f"{t}_in") for t in tmp.values()])
+    d = d.join(carry, on=[*o.keys, BUCKET], how="left")
+    d = d.withColumns({n: F.greatest(F.col(f"{tmp[n]}_loc"), F.col(f"{tmp[n]}_in")) for n in names})
+    drop = [BUCKET] + [x for t in tmp.values() for x in (t, f"{t}_loc", f"{t}_in")]
+    return d.drop(*drop)
+
+
 def with_neighbour(df: DataFrame, o: Ordering, cols: Mapping[str, str | Column], reverse: bool = False) -> DataFrame:
     """Add each expression's value on the previous row (next row with ``reverse``).
 
