@@ -53,7 +53,7 @@ def moments(df: DataFrame, keys: Sequence[str], features: Sequence[str], target:
     return means.join(c, on=keys, how="inner")
 
 
-def _matrices(row: pd.Series, p: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _matrices(row: pd.Series, p: int, scale_features: bool = True) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     n = int(row["n"])
     xx = np.zeros((p, p))
     for i in range(p):
@@ -63,12 +63,39 @@ def _matrices(row: pd.Series, p: int) -> tuple[int, np.ndarray, np.ndarray, np.n
     mean = np.array([row[f"m{i}"] for i in range(p)], dtype=float)
     with np.errstate(invalid="ignore", divide="ignore"):
         std = np.sqrt(np.diag(xx) / (n - 1)) if n > 1 else np.full(p, np.nan)
-    scale = np.where(np.isfinite(std) & (std > 0), std, 1.0)
+    scale = np.where(np.isfinite(std) & (std > 0), std, 1.0) if scale_features else np.ones(p)
     zz = xx / np.outer(scale, scale)
     zy = xy / scale
     return n, zz, zy, mean, scale
 
 
+def pls1_path(zz: np.ndarray, zy: np.ndarray, k: int) -> list[np.ndarray]:
+    """Coefficients with 1, 2, ... components (fewer if X'y vanishes), from Z'Z and Z'y."""
+    p = len(zy)
+    xty = zy.copy()
+    norm0 = np.linalg.norm(xty)
+    rs, ps, qs, path = [], [], [], []
+    for _ in range(min(k, p)):
+        norm = np.linalg.norm(xty)
+        if norm0 == 0 or norm <= 1e-12 * norm0:
+            break
+        w = xty / norm
+        r = w.copy()
+        for rj, pj in zip(rs, ps):
+            r = r - (pj @ w) * rj
+        tt = r @ zz @ r
+        if tt <= 0:
+            break
+        pa = zz @ r / tt
+        qa = (r @ xty) / tt
+        xty = xty - pa * qa * tt
+        rs.append(r)
+        ps.append(pa)
+        qs.append(qa)
+        path.append(np.column_stack(rs) @ np.array(qs))
+    return path
+
+
 def pls1(zz: np.ndarray, zy: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients on standardised features and the first weight vector, from Z'Z and Z'y."""
     p = len(zy)
@@ -170,3 +197,45 @@ def linear_score(features: Sequence[str], value: str, base: Column, factor: Colu
         x = (F.col(f) - F.col(f"_mean_{f}")) / F.col(f"_scale_{f}") if standardise else F.col(f)
         total = total + F.col(f"_{value}_{f}") * x
     return base + factor * total
+
+
+PATH_SCHEMA = T.StructType(
+    [
+        T.StructField("scaled", T.BooleanType()),
+        T.StructField("components", T.IntegerType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("coef_scaled", T.DoubleType()),
+        T.StructField("coef_raw", T.DoubleType()),
+        T.StructField("intercept", T.DoubleType()),
+    ]
+)
+
+
+def fit_path(mom: DataFrame, keys: Sequence[str], features: Sequence[str], max_components: int, scalings: Sequence[bool] = (True, False)) -> DataFrame:
+    """Coefficients of every candidate (scaling, component count) per group, from one row of moments each.
+
+    A component count the data cannot support (X'y already zero) is left out.
+    """
+    keys = list(keys)
+    p = len(features)
+    names = list(features)
+    key_fields = [f for f in mom.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + list(PATH_SCHEMA.fields))
+
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, row in pdf.iterrows():
+            if int(row["n"]) < 2:
+                continue
+            for scaled in scalings:
+                _, zz, zy, mean, scale = _matrices(row, p, scaled)
+                for k, b in enumerate(pls1_path(zz, zy, max_components), start=1):
+                    raw = b / scale
+                    intercept = float(row["y_mean"]) - float(raw @ mean)
+                    for i in range(p):
+                        rec = {c: row[c] for c in keys}
+                        rec.update(scaled=bool(scaled), components=k, feature=names[i], coef_scaled=float(b[i]), coef_raw=float(raw[i]), intercept=intercept)
+                        out.append(rec)
+        return pd.DataFrame(out, columns=[f.name for f in schema.fields])
+
+    return mom.groupBy(*keys).applyInPandas(per_group, schema)
