@@ -143,3 +143,35 @@ def test_split_random_is_exact_and_stable(spark, sf001):
     assert all(tests.get(k, 0) == math.ceil(0.33 * n) for k, n in counts.items())
     b = splits.split_random(S.row_position_job(spark, sf001).repartition(3))
     assert a.exceptAll(b).count() == 0
+
+
+def test_grid_search_candidate_matches_numpy(spark, sf01):
+    from ashsense.plans import training
+
+    rows = alignment.training_set_from(spark, sf01)
+    feats = training.spec_features(spark, sf01)
+    per_fold, mean = training.grid_search(rows, feats, folds=2, test_size=30)
+    got = {(r["asset_id"], r["fold"], r["scaled"], r["components"]): r["r2"] for r in per_fold.collect()}
+    pdf = rows.select("asset_id", "ts", "period_no", "lab_yield", *feats).toPandas()
+    checked = 0
+    for a, g in pdf.groupby("asset_id"):
+        g = g.sort_values(["ts", "period_no"])
+        n = len(g)
+        if n <= 60:
+            continue
+        for fold in (1, 2):
+            start = n - (3 - fold) * 30
+            tr, te = g.iloc[:start], g.iloc[start : start + 30]
+            X, y = tr[feats].to_numpy(float), tr["lab_yield"].to_numpy(float)
+            for scaled in (True, False):
+                m = X.mean(0)
+                s = X.std(0, ddof=1) if scaled else np.ones(len(feats))
+                s[~(s > 0)] = 1.0
+                for k in (1, 3):
+                    B = nipals((X - m) / s, y - y.mean(), k) / s
+                    pred = y.mean() + (te[feats].to_numpy(float) - m) @ B
+                    truth = te["lab_yield"].to_numpy(float)
+                    r2 = 1 - ((truth - pred) ** 2).sum() / ((truth - truth.mean()) ** 2).sum()
+                    assert got[(a, fold, scaled, k)] == pytest.approx(r2, rel=1e-6, abs=1e-6)
+                    checked += 1
+    assert checked > 0
