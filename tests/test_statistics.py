@@ -16,6 +16,7 @@ CASES = {
     "target_corr": (S.target_corr_job, S.TARGET_CORR_SQL),
     "corr_matrix": (S.corr_matrix_job, S.CORR_MATRIX_SQL),
     "feature_target_bins": (S.feature_target_bins_job, S.FEATURE_TARGET_BINS_SQL),
+    "profile_session": (S.profile_session_job, S.PROFILE_SESSION_SQL),
 }
 
 
