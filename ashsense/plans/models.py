@@ -162,3 +162,17 @@ def join_actuals(scored: DataFrame, target: str = TARGET, keys: Sequence[str] =
 def join_actuals_job(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_history_one_component_job(spark, folder)
     return join_actuals(scored).select("asset_id", "ts", "prediction", TARGET, "last_known")
+
+
+def rf_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest importance of each candidate sensor for lab yield, ranked per asset."""
+    from pyspark.sql import Window
+
+    from ..ml import forest
+
+    rows = training_rows(_clean(spark, folder)).select("asset_id", TARGET, *FEATURES)
+    found = forest.importances(rows, list(FEATURES))
+    d = spark.createDataFrame(found, "asset_id bigint, feature string, importance double")
+    # seventeen rows per asset: a small per-asset ranking
+    w = Window.partitionBy("asset_id").orderBy(F.col("importance").desc(), F.col("feature"))
+    return d.withColumn("rank", F.row_number().over(w).cast("int"))

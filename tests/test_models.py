@@ -175,3 +175,12 @@ def test_grid_search_candidate_matches_numpy(spark, sf01):
                     assert got[(a, fold, scaled, k)] == pytest.approx(r2, rel=1e-6, abs=1e-6)
                     checked += 1
     assert checked > 0
+
+
+def test_forest_importances_are_shares(spark, sf0001):
+    d = models.rf_importance_job(spark, sf0001).toPandas()
+    for _, g in d.groupby("asset_id"):
+        assert len(g) == len(FEATS)
+        assert (g.importance >= 0).all()
+        assert g.importance.sum() == pytest.approx(1.0) or g.importance.sum() == 0
+        assert sorted(g["rank"]) == list(range(1, len(FEATS) + 1))
