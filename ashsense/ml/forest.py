@@ -51,3 +51,41 @@ def importances(rows: DataFrame, features: Sequence[str], label: str = "lab_yiel
         for f, v in zip(features, imp):
             out.append((a, f, float(v) / total if total > 0 else 0.0))
     return out
+
+
+def tune_trees(
+    train: DataFrame,
+    test: DataFrame,
+    features: Sequence[str],
+    label: str,
+    grid: Sequence[tuple[int, int]] = ((20, 3), (20, 5), (50, 3), (50, 5)),
+    kind: str = "forest",
+    seed: int = 42,
+    key: str = "asset_id",
+) -> DataFrame:
+    """Holdout scores of each (trees, depth) candidate per asset: fit on ``train``, score ``test``.
+
+    Returns one row per asset and candidate with the test row count,
+    R-squared (NULL when the test labels are constant) and RMSE.
+    """
+    tr, te = assemble(train, features), assemble(test, features)
+    results = None
+    for a in asset_ids(train, key):
+        part_tr, part_te = tr.where(F.col(key) == a), te.where(F.col(key) == a)
+        for trees, depth in grid:
+            model = forest(trees, depth, seed, label, kind).fit(part_tr)
+            pred = model.transform(part_te)
+            y, yhat = F.col(label), F.col("prediction")
+            s = pred.agg(
+                F.count(F.lit(1)).alias("m"), F.sum((y - yhat) * (y - yhat)).alias("_sse"), (F.var_pop(y) * F.count(F.lit(1))).alias("_sst")
+            ).select(
+                F.lit(a).cast("long").alias(key),
+                F.lit(kind).alias("model"),
+                F.lit(trees).alias("trees"),
+                F.lit(depth).alias("depth"),
+                "m",
+                F.when(F.col("_sst") != 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"),
+                F.sqrt(F.col("_sse") / F.col("m")).alias("rmse"),
+            )
+            results = s if results is None else results.unionByName(s)
+    return results

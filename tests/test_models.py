@@ -184,3 +184,13 @@ def test_forest_importances_are_shares(spark, sf0001):
         assert (g.importance >= 0).all()
         assert g.importance.sum() == pytest.approx(1.0) or g.importance.sum() == 0
         assert sorted(g["rank"]) == list(range(1, len(FEATS) + 1))
+
+
+def test_tree_regression_ranks_every_candidate(spark, sf0001):
+    from ashsense.plans import training
+
+    d = training.tree_regression_job(spark, sf0001).toPandas()
+    for _, g in d.groupby("asset_id"):
+        assert sorted(g["rank"]) == list(range(1, len(g) + 1))
+        assert set(zip(g.trees, g.depth)) == {(20, 3), (20, 5), (50, 3), (50, 5)}
+        assert (g.rmse >= 0).all()
