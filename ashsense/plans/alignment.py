@@ -183,7 +183,7 @@ def build_training_set_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the alignment jobs.
+# Expected-result SQL (DuckDB dialect) for the alignment jobs.
 
 ASOF_NEXT_SAMPLE_CTE = f"""{T.CLEAN_TELEMETRY_CTE},
 next_sample AS (

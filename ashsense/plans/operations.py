@@ -71,7 +71,7 @@ def explore_operations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 
 
 def _ff(c: str, order: str = "ts") -> str:

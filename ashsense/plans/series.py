@@ -286,7 +286,7 @@ def boxcox_transform_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the row-level jobs.
+# Expected-result SQL (DuckDB dialect) for the row-level jobs.
 
 _LOAD = T.LOAD_TELEMETRY_CTE
 _CLEAN = T.CLEAN_TELEMETRY_CTE

@@ -72,7 +72,7 @@ def upsert_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the final sinks.
+# Expected-result SQL (DuckDB dialect) for the final sinks.
 
 _SENS = ("ash_feeder_pv", "belt_speed_pv", "belt_gap", "hv_neg_ma", "hv_pos_ma")
 

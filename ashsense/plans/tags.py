@@ -20,7 +20,7 @@ def parse_lag_spec_job(spark: SparkSession, folder: str) -> DataFrame:
     return parse_lag_spec(read_table(spark, folder, "lag_spec"))
 
 
-# Reference SQL (DuckDB dialect) for the metadata jobs.
+# Expected-result SQL (DuckDB dialect) for the metadata jobs.
 
 CATALOG_PV_TAGS_SQL = "SELECT name, variable_name FROM tag_catalog WHERE property = 'pv'"
 

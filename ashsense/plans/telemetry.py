@@ -272,7 +272,7 @@ def clean_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the telemetry jobs return on the
+# Expected-result SQL (DuckDB dialect) stating what the telemetry jobs return on the
 # separator tables; the test-suite compares the Spark jobs with it.
 
 # Export header to catalog name on the shipped tag map and catalog, export order.

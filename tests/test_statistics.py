@@ -1,4 +1,4 @@
-"""Profiling and correlation jobs against reference SQL, and the approximate statistics against exact ones."""
+"""Profiling and correlation jobs against expected-result SQL, and the approximate statistics against exact ones."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Streaming jobs: final sinks against reference SQL, and the same sinks after batching, replays and restarts."""
+"""Streaming jobs: final sinks against expected-result SQL, and the same sinks after batching, replays and restarts."""
 
 from __future__ import annotations
 
