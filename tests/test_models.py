@@ -131,7 +131,7 @@ def test_split_chronological_and_folds(spark, sf001):
 
 
 @pytest.mark.parametrize("table_set", ["sf0001", "odd"])
-def test_kfold_matches_reference_sql(spark, table_set, request):
+def test_kfold_matches_expected_sql(spark, table_set, request):
     folder = request.getfixturevalue(table_set)
     assert_same(splits.kfold_job(spark, folder), duck(folder), splits.KFOLD_SQL)
 

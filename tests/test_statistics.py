@@ -22,7 +22,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("table_set", ["sf0001", "odd"])
-def test_matches_reference_sql(spark, name, table_set, request):
+def test_matches_expected_sql(spark, name, table_set, request):
     folder = request.getfixturevalue(table_set)
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder), sql)
