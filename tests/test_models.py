@@ -222,3 +222,13 @@ def test_same_row_study_matches_numpy(spark, sf0001):
         sse = ((y[cut:] - pred) ** 2).sum()
         assert got[a]["n_train"] == cut and got[a]["m"] == len(g) - cut
         assert got[a]["r2"] == pytest.approx(1 - sse / ((y[cut:] - y[cut:].mean()) ** 2).sum(), rel=1e-6)
+
+
+def test_yield_same_row_study_scores_clean_rows(spark, sf001):
+    from ashsense.plans import training
+
+    d = training.yield_same_row_study_job(spark, sf001)
+    assert d.columns == ["asset_id", "ts", "prediction", "lab_yield", "scaled", "components", "holdout_r2"]
+    clean = T.clean_from(spark, sf001)
+    assert d.join(clean, ["asset_id", "ts"], "left_anti").count() == 0
+    assert d.groupBy("asset_id", "ts").count().where("count > 1").count() == 0
