@@ -108,12 +108,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the application delete a stage folder that it is about to write when it ends."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(p.getParent())
+    fs.deleteOnExit(p)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` as a Parquet stage under the shared folder and read it back."""
+    """Write ``df`` as a Parquet stage under the shared folder and read it back.
+
+    The folder goes when the application ends.
+    """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
+    _delete_at_exit(spark, path)
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def stage(spark: SparkSession, name: str, inputs: tuple[str, ...], build) -> DataFrame:
@@ -122,6 +134,7 @@ def stage(spark: SparkSession, name: str, inputs: tuple[str, ...], build) -> Dat
     path = _STAGES.get(key)
     if path is None or not _exists(spark, path):
         path = new_output_dir(spark, name)
+        _delete_at_exit(spark, path)
         build().write.mode("error").parquet(path)
         _STAGES[key] = path
     return spark.read.parquet(path)
