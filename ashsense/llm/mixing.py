@@ -84,36 +84,44 @@ def _scale(cells: DataFrame, budget: float) -> float:
     return high
 
 
-def mix(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataFrame] | None = None, id_col: str = "doc_id", text: str = "text", budget: float = BUDGET, seed: int = 0) -> DataFrame:
-    """One row per row of ``docs``: its cell, ``tokens``, ``weight``, ``probability`` and ``kept``.
+def _cell(docs: DataFrame, topic: Column | None, text: str) -> DataFrame:
+    """``docs`` with the cell of each row in ``__source``, ``__lang`` and ``__topic``."""
+    topic = topic if topic is not None else topic_of(text)
+    return docs.withColumns({"__source": F.coalesce("source", F.lit("")), "__lang": F.coalesce("lang", F.lit("")), "__topic": F.coalesce(topic, F.lit(""))})
+
+
+def probabilities(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataFrame] | None = None, text: str = "text", budget: float = BUDGET) -> DataFrame:
+    """The ``weight`` and sampling ``probability`` of each cell of source, language and topic.
 
     ``topic`` is an expression over ``docs`` (default :func:`topic_of`) and
     ``targets`` maps margins to tables of ``value`` and ``target`` (default:
     tempered shares).  A null source or language is a group of its own, shown
-    as an empty string.  Texts without words weigh nothing in the shares but
-    are sampled like the others of their cell.  Cells whose probability
-    reaches 1 are kept whole, so a very small group may stay below its target.
-    The same id gets the same draw each time.
+    as an empty string.  Cells whose probability reaches 1 are kept whole, so a
+    very small group may stay below its target.
     """
     words = F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(r"\S+")), F.lit(0)).cast("long")
-    rows = cut_lineage(
-        docs.select(
-            F.col(f"`{id_col}`").alias(id_col),
-            F.coalesce("source", F.lit("")).alias("source"),
-            F.coalesce("lang", F.lit("")).alias("lang"),
-            F.coalesce(topic if topic is not None else topic_of(text), F.lit("")).alias("topic"),
-            words.alias("tokens"),
-        ),
-        "mix-rows",
-    )
-    cells = cut_lineage(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
+    keyed = _cell(docs, topic, text).select(*[F.col(f"__{m}").alias(m) for m in MARGINS], words.alias("tokens"))
+    cells = cut_lineage(keyed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     weights = rake(cells, targets or {m: tempered_targets(cells, m) for m in MARGINS})
     scale = _scale(weights, budget)
-    odds = cut_lineage(weights.select(*MARGINS, "weight", F.least(F.lit(1.0), F.col("weight") * scale).alias("probability")), "odds")
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 40)) / float(1 << 40)
-    return rows.join(odds, list(MARGINS)).select(id_col, *MARGINS, "tokens", "weight", "probability", (draw < F.col("probability")).alias("kept"))
+    return cut_lineage(weights.select(*MARGINS, "weight", F.least(F.lit(1.0), F.col("weight") * scale).alias("probability")), "odds")
+
+
+def draw(docs: DataFrame, odds: DataFrame, topic: Column | None = None, id_col: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
+    """``docs`` with their cell, ``__weight``, ``__probability`` and ``__kept``; the same id gets the same draw each time."""
+    odds = odds.select(*[F.col(c).alias(f"__{c}") for c in odds.columns])
+    share = F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`")), F.lit(1 << 40)) / float(1 << 40)
+    return _cell(docs, topic, text).join(odds, [f"__{m}" for m in MARGINS]).withColumn("__kept", share < F.col("__probability"))
+
+
+def sample_mix(docs: DataFrame, **options) -> DataFrame:
+    """The sampled rows of ``docs``, with their own columns; ``options`` are those of :func:`probabilities`."""
+    chosen = draw(docs, probabilities(docs, **options), options.get("topic"), text=options.get("text", "text"))
+    return chosen.where("__kept").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's sampling probability and draw."""
-    return mix(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Every document's cell, sampling probability and draw."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    added = [F.col(f"__{c}").alias(c) for c in (*MARGINS, "weight", "probability", "kept")]
+    return draw(docs, probabilities(docs)).select("doc_id", *added)
