@@ -12,9 +12,14 @@ with equal sets collapse into one class first.  Then:
 3. Qualifying groups are opened.  Parity bitmaps bound the overlap with each
    member, and full token sets decide what is left.
 
-All bounds are upper bounds, so no link is lost.  Components need no list of
-all pairs: each opened group returns just enough links to connect what belongs
-together.
+Groups are opened in two turns.  First each document meets its own group and,
+for each token, the first group that has it; that joins most near copies into
+components.  Then only documents that a shared token finds outside the token's
+main component meet the token's other groups.  So the work for a large group of
+near copies grows with the group, not with its pairs.
+
+All bounds are upper bounds, and pairs are left out only if both are already
+connected, so the components are exact.
 """
 
 from __future__ import annotations
@@ -126,28 +131,39 @@ def _profiles(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(profile, "row long, id long, n long, high long, low long, lead long, prefix array<long>, bitmap binary")
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From postings in order of token and group: which row meets which group of its own number or below."""
-    token, groups = None, np.zeros(0, np.int64)
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From postings in order of token and group: those of tokens with several rows, with the token's first group."""
+    columns = ("token", "at", "row")
+    held = [np.zeros(0, np.int64)] * 3
+    token = first = None
     for batch in batches:
-        tokens, at, rows = (batch.column(c).to_numpy() for c in ("token", "at", "row"))
-        starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])) if len(tokens) else []
-        met_rows, met_groups = [], []
-        for first, last in zip(starts, np.append(starts[1:], len(tokens)).astype(int) if len(tokens) else []):
-            if last - first == 1 and tokens[first] != token:
-                token, groups = tokens[first], at[first:last]
-                continue
-            seen = groups if tokens[first] == token else np.zeros(0, np.int64)
-            new = at[first:last]
-            fresh = np.concatenate([[len(seen) == 0 or seen[-1] != new[0]], new[1:] != new[:-1]])
-            token, groups = tokens[first], np.concatenate([seen, new[fresh]])
-            # The first row of a group meets those before it; later ones meet their own too.
-            count = len(seen) + np.cumsum(fresh) - fresh
-            met_rows.append(np.repeat(rows[first:last], count))
-            met_groups.append(groups[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)])
-        if met_rows:
-            pairs = np.unique(np.stack([np.concatenate(met_groups), np.concatenate(met_rows)]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["at", "row"])
+        tokens, at, rows = (np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, columns))
+        if not len(tokens):
+            continue
+        new = np.concatenate([[tokens[0] != token], tokens[1:] != tokens[:-1]])
+        starts = np.flatnonzero(new)
+        lead = np.full(len(tokens), first if first is not None else 0)
+        if len(starts):
+            lead[starts[0] :] = np.repeat(at[starts], np.diff(np.append(starts, len(tokens))))
+        alone = new & np.append(new[1:], False)
+        # Whether the last row stays alone shows in the next batch.
+        end = len(tokens) - int(new[-1])
+        held = [tokens[end:], at[end:], rows[end:]]
+        if end:
+            token, first = tokens[end - 1], lead[end - 1]
+        keep = np.flatnonzero(~alone[:end])
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (tokens, at, rows, lead)], names=[*columns, "lead"])
+
+
+def _strays(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows outside the main component of a token they share, with the groups that have the token."""
+    label = F.coalesce("component", "row").alias("component")
+    shared = cut_lineage(shared.join(joined, F.col("row") == F.col("node"), "left").select("token", "at", "row", label), "labelled")
+    main = shared.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n"))
+    main = cut_lineage(main.where("n > 1").select("token", "main.component"), "main")
+    strays = shared.join(main.withColumnRenamed("component", "main"), "token").where("component <> main").select("token", "row")
+    groups = shared.join(main.select("token"), "token").select("token", "at").distinct()
+    return strays.join(cut_lineage(groups, "groups"), "token").select("at", "row").distinct()
 
 
 def _fold(maps: np.ndarray) -> np.ndarray:
@@ -257,6 +273,24 @@ def _sets_batch(found: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], k) for i, k in enumerate(kinds)], names=["high", "low", "tokens"])
 
 
+def _open_groups(met: DataFrame, classes: DataFrame, maps: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between rows and members of the groups that they meet (at, row).
+
+    A group that very many rows meet is opened in several tasks, each for a
+    part of the rows.
+    """
+    met = cut_lineage(met, "met")
+    parts = cut_lineage(met.groupBy("at").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("parts")), "parts")
+    part = F.pmod(F.hash("row"), F.col("parts")).alias("part")
+    queries = met.join(parts, "at").select("at", part, "row", F.lit(False).alias("member")).join(maps, "row")
+    members = classes.select("at", "row").join(parts, "at").select("at", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "row", F.lit(True).alias("member")).join(maps, "row")
+    columns = ["at", "part", "row", "member", "n", "bitmap"]
+    near = queries.select(columns).union(members.select(columns)).groupBy("at", "part").applyInPandas(_bounded(percent), "at long, part int, row long, member boolean")
+    near = cut_lineage(near.join(classes.select("row", "high", "low"), "row"), "near")
+    sets = cut_lineage(_full_sets(source, near, size), "sets").dropDuplicates(["high", "low"])
+    return near.join(sets, ["high", "low"]).select("at", "part", "row", "member", "tokens").groupBy("at", "part").applyInPandas(_linked(percent), "a long, b long")
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``n_shingles`` and ``component_id``.
 
@@ -279,22 +313,15 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     classes = cut_lineage(ranked, "classes")
 
     postings = rows.select("row", "prefix").join(classes.select("row", "at"), "row").select(F.explode("prefix").alias("token"), "at", "row")
-    met = postings.repartition("token").sortWithinPartitions("token", "at", "row").mapInArrow(_meet, "at long, row long")
-    met = cut_lineage(met.distinct(), "met")
+    shared = postings.repartition("token").sortWithinPartitions("token", "at", "row").mapInArrow(_shared, "token long, at long, row long, lead long")
+    shared = cut_lineage(shared, "shared")
 
-    parts = cut_lineage(met.groupBy("at").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("parts")), "parts")
-    part = F.pmod(F.hash("row"), F.col("parts")).alias("part")
     maps = rows.select("row", "n", "bitmap")
-    queries = met.join(parts, "at").select("at", part, "row", F.lit(False).alias("member")).join(maps, "row")
-    members = classes.select("at", "row").join(parts, "at").select("at", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "row", F.lit(True).alias("member")).join(maps, "row")
-    columns = ["at", "part", "row", "member", "n", "bitmap"]
-    near = queries.select(columns).union(members.select(columns)).groupBy("at", "part").applyInPandas(_bounded(percent), "at long, part int, row long, member boolean")
-    near = cut_lineage(near.join(classes.select("row", "high", "low"), "row"), "near")
-
-    sets = cut_lineage(_full_sets(source, near, size), "sets").dropDuplicates(["high", "low"])
-    links = near.join(sets, ["high", "low"]).select("at", "part", "row", "member", "tokens").groupBy("at", "part").applyInPandas(_linked(percent), "a long, b long")
+    met = shared.select("at", "row").union(shared.select("lead", "row")).distinct()
+    links = cut_lineage(_open_groups(met, classes, maps, source, size, percent), "links")
+    met = _strays(shared, components(links))
+    joined = components(links.union(_open_groups(met, classes, maps, source, size, percent)))
 
-    joined = components(links)
     named = classes.select("high", "low", "row").join(joined, F.col("row") == F.col("node"), "left").select("high", "low", F.coalesce("component", "row").alias("component"))
     ids = rows.where("n > 0").groupBy("high", "low").agg(F.min("id").alias("id"))
     named = cut_lineage(named.join(ids, ["high", "low"]), "named")
