@@ -41,7 +41,7 @@ SHINGLE = 5
 #: Least similarity of linked documents, in percent.
 PERCENT = 80
 #: Classes in a group.
-GROUP = 128
+GROUP = 512
 #: Query documents that one task compares with a group at once.
 QUERIES = 2048
 #: The most frequent tokens, up to this many, count as the least rare; this steers cost, not results.
