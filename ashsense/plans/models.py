@@ -122,13 +122,18 @@ def train_cut(n: str = "n", fraction: float = 0.75):
     return F.floor(F.lit(fraction) * F.col(n).cast("double")).cast("long")
 
 
-def evaluate_holdout(train_rows: DataFrame, fraction: float = 0.75, features: Sequence[str] = FEATURES, target: str = TARGET, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Fit the one-component model on each asset's earlier rows and score its later rows."""
+def _scored_holdout(train_rows: DataFrame, fraction: float, features: Sequence[str], target: str, keys: Sequence[str]) -> DataFrame:
+    """The later rows of each asset with the prediction of the model fitted on its earlier ones."""
     p = chronological_position(train_rows, keys=keys).withColumn("_cut", train_cut("n", fraction))
     fit_rows = p.where(F.col("pos") < F.col("_cut"))
     test = p.where(F.col("pos") >= F.col("_cut"))
     model = fit_one_component(fit_rows.drop("pos", "n", "_cut"), features, target, keys)
-    scored = score_one_component(test, model, features, keys)
+    return score_one_component(test, model, features, keys)
+
+
+def evaluate_holdout(train_rows: DataFrame, fraction: float = 0.75, features: Sequence[str] = FEATURES, target: str = TARGET, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Fit the one-component model on each asset's earlier rows and score its later rows."""
+    scored = _scored_holdout(train_rows, fraction, features, target, keys)
     y, yhat = F.col(target), F.col("prediction")
     g = scored.groupBy(*keys).agg(
         F.first("_cut").alias("n_train"),
@@ -153,6 +158,26 @@ def evaluate_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_holdout(training_rows(_clean(spark, folder)))
 
 
+def evaluate_ratio(train_rows: DataFrame, divisor: str = "feeder", fraction: float = 0.75, features: Sequence[str] = FEATURES, target: str = TARGET, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The holdout's R-squared, and the root mean square of its errors divided by the row's feed.
+
+    Rows whose feed is null or 0 count for R-squared only; ``n_ratio`` counts the others.
+    """
+    scored = _scored_holdout(train_rows, fraction, features, target, keys)
+    error = F.col(target) - F.col("prediction")
+    ratio = F.when(F.col(divisor) != 0, error / F.when(F.col(divisor) != 0, F.col(divisor)))
+    sst = F.var_pop(target) * F.count(F.lit(1))
+    return scored.groupBy(*keys).agg(
+        F.when(sst != 0, F.lit(1.0) - F.try_divide(F.sum(error * error), sst)).alias("r2"),
+        F.sqrt(F.avg(ratio * ratio)).alias("rmse_ratio"),
+        F.count(F.when(F.col(divisor) != 0, F.lit(1))).alias("n_ratio"),
+    )
+
+
+def evaluate_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate_ratio(training_rows(_clean(spark, folder)))
+
+
 def join_actuals(scored: DataFrame, target: str = TARGET, keys: Sequence[str] = KEYS) -> DataFrame:
     """Beside each prediction, the latest valid (non-zero) lab value at or before the row."""
     valid = F.when(F.col(target) != 0, F.col(target))

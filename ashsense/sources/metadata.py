@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import parse_feature_name, parse_lag_window
 from .tables import LAG_SPEC_SCHEMA, TAG_CATALOG_SCHEMA, TAG_MAP_SCHEMA
 
-MAX_METADATA_ROWS = 100_000
-
 
 def catalog_pv_tags(catalog: DataFrame, prop: str = "pv") -> DataFrame:
     """Catalog rows of one property (exact match), as (name, variable_name)."""
@@ -36,12 +34,12 @@ def resolve_tag_map(tag_map: DataFrame, catalog: DataFrame) -> DataFrame:
     # a tag listed under several names takes the one no other tag claims (then the least)
     claims = pv.groupBy("name").agg(F.count(F.lit(1)).alias("_claims"))
     pv = pv.join(claims, "name").groupBy("variable_name").agg(F.min_by("name", F.struct("_claims", "name")).alias("name"))
-    return live.join(F.broadcast(pv), live.opc_tag == pv.variable_name, "left").select(live.historian_tag, live.opc_tag, pv.name)
+    return live.join(pv, live.opc_tag == pv.variable_name, "left").select(live.historian_tag, live.opc_tag, pv.name)
 
 
 def header_names(tag_map: DataFrame, catalog: DataFrame) -> dict[str, str]:
     """Export header to catalog name, for headers that resolve to a name."""
-    rows = resolve_tag_map(tag_map, catalog).where(F.col("name").isNotNull()).orderBy("historian_tag").limit(MAX_METADATA_ROWS).collect()
+    rows = resolve_tag_map(tag_map, catalog).where(F.col("name").isNotNull()).orderBy("historian_tag").collect()
     out: dict[str, str] = {}
     for r in rows:
         # two headers resolving to one name would give two equal column names
@@ -77,7 +75,7 @@ def parse_lag_spec(spec: DataFrame, target: str | None = None) -> DataFrame:
 def spec_lines(spec: DataFrame, target: str) -> list[dict]:
     """The usable lines of one target as Python dicts, best first (by line number)."""
     d = parse_lag_spec(spec, target).withColumn("feature", F.concat_ws("_", "name", "agg"))
-    return [r.asDict() for r in d.orderBy("line_no").limit(MAX_METADATA_ROWS).collect()]
+    return [r.asDict() for r in d.orderBy("line_no").collect()]
 
 
 def read_tag_catalog_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:

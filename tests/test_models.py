@@ -232,3 +232,17 @@ def test_yield_same_row_study_scores_clean_rows(spark, sf001):
     clean = T.clean_from(spark, sf001)
     assert d.join(clean, ["asset_id", "ts"], "left_anti").count() == 0
     assert d.groupBy("asset_id", "ts").count().where("count > 1").count() == 0
+
+
+def test_holdout_error_relative_to_the_feed(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    rows = models.training_rows(models._clean(spark, sf0001))
+    half = models.evaluate_ratio(rows.withColumn("feed", F.lit(2.0)), "feed").collect()
+    whole = {r.asset_id: r for r in models.evaluate_holdout(rows).collect()}
+    assert half
+    for r in half:
+        w = whole[r.asset_id]
+        assert r.n_ratio == w.m and r.r2 == pytest.approx(w.r2)
+        assert r.rmse_ratio == pytest.approx(w.rmse / 2) if w.rmse is not None else r.rmse_ratio is None
+    assert all(r.n_ratio == 0 and r.rmse_ratio is None for r in models.evaluate_ratio(rows.withColumn("feed", F.lit(0.0)), "feed").collect())
