@@ -178,7 +178,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     soft = soft.select("features", "side.*").where("weight > 1e-6").cache()
     fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, standardization=False).fit(soft)
     soft.unpersist()
-    return ToxicityModel(float(fitted.intercept), {t: float(fitted.coefficients[i]) for t, i in place.items()})
+    # Each read of the property copies the whole vector from the JVM.
+    weights = fitted.coefficients.toArray()
+    return ToxicityModel(float(fitted.intercept), {t: float(weights[i]) for t, i in place.items()})
 
 
 def _vector_type():
