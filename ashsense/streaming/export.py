@@ -4,9 +4,10 @@ The export is read with the file stream source (its checkpoint records
 which files each micro-batch took).  Every micro-batch writes what it
 contributes to a folder named by its batch id, with overwrite: a batch
 replayed after a failure rewrites the same folder, so a restart neither
-loses nor doubles anything.  The final tables are read by merging those
-folders - keep the latest line per key, or add up partial aggregates - so
-no state has to sit in one task and the merge is an ordinary shuffle.
+loses nor doubles anything.  The final tables merge those folders.  Copies of
+a line may arrive in different batches, so batches keep line numbers and the
+merge counts each once.  No state has to sit in one task: the merge is an
+ordinary shuffle.
 """
 
 from __future__ import annotations
@@ -53,6 +54,12 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return d.drop("batch") if "batch" in d.columns else d
 
 
+def write_sink(df: DataFrame, path: str) -> DataFrame:
+    """Write a final table to a new folder and read it back."""
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # -- deduplicated raw table --------------------------------------------------------
 
 
@@ -80,51 +87,55 @@ def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
 
 
 def latest_partial(batch: DataFrame, sensors: Sequence[str] = KEY_SENSORS) -> DataFrame:
-    """Per asset, this batch's contribution: distinct lines, last time, and each sensor's latest (ts, row_no, value)."""
-    lines = batch.dropDuplicates(["row_no"]).groupBy("asset_id").agg(F.count(F.lit(1)).alias("lines"))
-    timed = batch.where(F.col("ts").isNotNull())
+    """Per asset, this batch's contribution: last time, and each sensor's latest (ts, row_no, value)."""
     aggs = [F.max("ts").alias("last_ts")]
     for s in sensors:
         v = nan_to_null(s)
-        aggs.append(F.max(F.when(v.isNotNull(), F.struct(F.col("ts").alias("ts"), F.col("row_no").alias("row_no"), v.alias("v")))).alias(s))
-    latest = timed.groupBy("asset_id").agg(*aggs)
-    return lines.join(latest, on="asset_id", how="full")
+        aggs.append(F.max(F.when(F.col("ts").isNotNull() & v.isNotNull(), F.struct(F.col("ts").alias("ts"), F.col("row_no").alias("row_no"), v.alias("v")))).alias(s))
+    return batch.groupBy("asset_id").agg(*aggs)
 
 
-def merge_latest(partials: DataFrame, sensors: Sequence[str] = KEY_SENSORS) -> DataFrame:
-    """Combine per-batch partials: lines add up, times and sensor values keep the latest."""
-    g = partials.groupBy("asset_id").agg(
-        F.max("last_ts").alias("last_ts"), *[F.max(s).alias(s) for s in sensors], F.sum("lines").alias("lines")
-    )
-    return g.select("asset_id", "last_ts", *[F.col(s).getField("v").alias(s) for s in sensors], F.col("lines").cast("long").alias("lines"))
+def line_keys(batch: DataFrame) -> DataFrame:
+    """The distinct lines of a batch; copies may follow in later batches, so lines are counted at the merge."""
+    return batch.select("asset_id", "row_no").distinct()
+
+
+def merge_latest(partials: DataFrame, lines: DataFrame, sensors: Sequence[str] = KEY_SENSORS) -> DataFrame:
+    """Combine per-batch partials: times and sensor values keep the latest, each line counts once."""
+    state = partials.groupBy("asset_id").agg(F.max("last_ts").alias("last_ts"), *[F.max(s).alias(s) for s in sensors])
+    counts = lines.groupBy("asset_id").agg(F.count_distinct("row_no").alias("lines"))
+    return state.join(counts, state.asset_id.eqNullSafe(counts.asset_id)).select(state.asset_id, "last_ts", *[F.col(s).getField("v").alias(s) for s in sensors], "lines")
+
+
+def latest_batch(state: str, lines: str):
+    """Batch handler: the batch's latest values and its line numbers, each to its own folder."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest_partial(batch).write.mode("overwrite").parquet(batch_path(state, batch_id))
+        line_keys(batch).write.mode("overwrite").parquet(batch_path(lines, batch_id))
+
+    return handle
 
 
 # -- hourly statistics --------------------------------------------------------------
 
 
 def hourly_partial(batch: DataFrame) -> DataFrame:
-    """Per asset and clock hour: distinct lines, belt speed sum and count, valid yield samples."""
-    lines = batch.where(F.col("ts").isNotNull()).dropDuplicates(["row_no"])
-    speed = nan_to_null("belt_speed_pv")
+    """The few facts that hourly statistics need of each timed line, once per line of the batch."""
     y = F.col("q_y")
-    return lines.groupBy("asset_id", F.window("ts", "1 hour").start.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(speed).alias("speed_sum"),
-        F.count(speed).alias("speed_n"),
-        F.count(F.when((y > 0) & ~F.isnan(y), 1)).alias("yield_samples"),
+    return batch.where(F.col("ts").isNotNull()).dropDuplicates(["row_no"]).select(
+        "row_no",
+        "asset_id",
+        F.date_trunc("hour", "ts").alias("hour_start"),
+        nan_to_null("belt_speed_pv").alias("speed"),
+        F.coalesce((y > 0) & ~F.isnan(y), F.lit(False)).alias("yield_sample"),
     )
 
 
 def merge_hourly(partials: DataFrame) -> DataFrame:
-    g = partials.groupBy("asset_id", "hour_start").agg(
-        F.sum("lines").alias("lines"), F.sum("speed_sum").alias("s"), F.sum("speed_n").alias("c"), F.sum("yield_samples").alias("yield_samples")
-    )
-    return g.select(
-        "asset_id",
-        "hour_start",
-        F.col("lines").cast("long").alias("lines"),
-        F.try_divide(F.col("s"), F.nullif(F.col("c"), F.lit(0)).cast("double")).alias("mean_speed"),
-        F.col("yield_samples").cast("long").alias("yield_samples"),
+    """Per asset and clock hour: lines, mean belt speed and valid yield samples, each line counted once over all batches."""
+    return partials.dropDuplicates(["row_no"]).groupBy("asset_id", "hour_start").agg(
+        F.count("*").alias("lines"), F.avg("speed").alias("mean_speed"), F.count_if("yield_sample").alias("yield_samples")
     )
 
 

@@ -31,7 +31,10 @@ def test_matches_expected_sql(spark, name, table_set, request):
 
 
 def _landing_files(spark, folder, parts):
-    """The export cut into consecutive row_no ranges, one Parquet file per range, in a new folder."""
+    """The export cut into row_no ranges, one Parquet file per range, in a new folder.
+
+    Each file also repeats some lines of the range before, so copies of a line arrive in different batches.
+    """
     log = read_table(spark, folder, "separator_log")
     lo, hi = log.agg(F.min("row_no"), F.max("row_no")).first()
     step = (hi - lo) // parts + 1
@@ -39,7 +42,8 @@ def _landing_files(spark, folder, parts):
     files = []
     for i in range(parts):
         out = os.path.join(staging, f"part-{i:03d}")
-        log.where((F.col("row_no") >= lo + i * step) & (F.col("row_no") < lo + (i + 1) * step)).coalesce(1).write.parquet(out)
+        part = F.floor((F.col("row_no") - lo) / step)
+        log.where((part == i) | ((part == i - 1) & (F.col("row_no") % 5 == 0))).coalesce(1).write.parquet(out)
         files.append(next(os.path.join(out, f) for f in os.listdir(out) if f.endswith(".parquet")))
     return files
 
@@ -50,20 +54,23 @@ def test_batches_restarts_and_replays_give_the_same_sinks(spark, odd):
     base = tempfile.mkdtemp(prefix="stream-state-")
     raw, quarantine, checkpoint = f"{base}/raw", f"{base}/quarantine", f"{base}/checkpoint"
     hourly, hourly_cp = f"{base}/hourly", f"{base}/hourly-cp"
+    state, lines, latest_cp = f"{base}/state", f"{base}/lines", f"{base}/latest-cp"
     # first run sees two files, then stops; the restart sees the rest
     for i, f in enumerate(files):
         os.link(f, os.path.join(landing, f"{i:03d}.parquet"))
         if i in (1, 4):
             X.run_batches(X.export_stream(spark, landing), checkpoint, X.ingest_batch(raw, quarantine))
             X.run_batches(X.export_stream(spark, landing), hourly_cp, X.partial_batch(hourly, X.hourly_partial))
+            X.run_batches(X.export_stream(spark, landing), latest_cp, X.latest_batch(state, lines))
     # a batch handled twice (as after a failure before its commit) changes nothing
     replay = spark.read.parquet(files[0])
     X.ingest_batch(raw, quarantine)(replay, 0)
     con = duck(odd)
     assert_same(X.deduplicated_raw(spark, raw), con, ST.STREAM_INGEST_TELEMETRY_SQL)
     assert_same(X.merge_hourly(X.read_batches(spark, hourly)), con, ST.STREAM_HOURLY_ASSET_STATS_SQL)
+    assert_same(X.merge_latest(X.read_batches(spark, state), X.read_batches(spark, lines)), con, ST.STREAM_LATEST_STATE_SQL)
     nulls = con.execute("SELECT count(DISTINCT row_no) FROM separator_log WHERE ts IS NULL").fetchone()[0]
-    assert X.read_batches(spark, quarantine).count() == nulls
+    assert X.quarantined(spark, quarantine).count() == nulls
 
 
 def test_upsert_resumes_and_records_progress(spark, sf0001):
