@@ -236,6 +236,22 @@ def telemetry_from(spark: SparkSession, folder: str) -> DataFrame:
     return stage(spark, "telemetry", table_inputs(folder), lambda: load_tables(spark, folder).telemetry)
 
 
+def quarantined_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines without a readable time, as exported (a stage table)."""
+    return stage(spark, "telemetry-quarantine", table_inputs(folder), lambda: load_tables(spark, folder).quarantine)
+
+
+def unmapped_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Headers of the export or the tag map that supply no column (a stage table with the column ``header``)."""
+
+    def build():
+        mapped = metadata.resolve_tag_map(read_table(spark, folder, "tag_map"), read_table(spark, folder, "tag_catalog"))
+        exported = spark.createDataFrame([(h,) for h in load_tables(spark, folder).unmapped_headers], "header string")
+        return mapped.where(F.col("name").isNull()).select(F.col("historian_tag").alias("header")).union(exported).distinct()
+
+    return stage(spark, "telemetry-unmapped", table_inputs(folder), build)
+
+
 def repaired_from(spark: SparkSession, folder: str) -> DataFrame:
     """Telemetry with one-minute stretches repaired (a stage table)."""
 
@@ -257,7 +273,13 @@ def clean_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed telemetry, one row per asset and time, in catalog names."""
+    """Typed telemetry, one row per asset and time, in catalog names.
+
+    Lines without a time and headers without a name are written beside it; see
+    :func:`quarantined_from` and :func:`unmapped_from`.
+    """
+    quarantined_from(spark, folder)
+    unmapped_from(spark, folder)
     return telemetry_from(spark, folder)
 
 

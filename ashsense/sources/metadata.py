@@ -38,14 +38,14 @@ def resolve_tag_map(tag_map: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def header_names(tag_map: DataFrame, catalog: DataFrame) -> dict[str, str]:
-    """Export header to catalog name, for headers that resolve to a name."""
-    rows = resolve_tag_map(tag_map, catalog).where(F.col("name").isNotNull()).orderBy("historian_tag").collect()
-    out: dict[str, str] = {}
-    for r in rows:
-        # two headers resolving to one name would give two equal column names
-        if r["name"] not in out.values():
-            out[r["historian_tag"]] = r["name"]
-    return out
+    """Export header to catalog name, for headers that resolve to a name.
+
+    Of headers with one name, that on the latest map line supplies it.
+    """
+    lines = tag_map.groupBy("historian_tag").agg(F.max("line_no").alias("line_no"))
+    named = resolve_tag_map(tag_map, catalog).where(F.col("name").isNotNull()).join(lines, "historian_tag")
+    rows = named.groupBy("name").agg(F.max_by("historian_tag", F.struct("line_no", "historian_tag")).alias("header")).collect()
+    return {r["header"]: r["name"] for r in rows}
 
 
 def parse_lag_spec(spec: DataFrame, target: str | None = None) -> DataFrame:
