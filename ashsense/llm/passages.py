@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,8 +82,21 @@ def _suffixes(least: int, seed: int, shared):
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From suffixes in order: runs of stretches that an earlier suffix has too, with the first document that has them."""
-    last_seed, seen, seen_rows, seen_ids = None, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    """From suffixes in order: runs of stretches that an earlier suffix has too, with the nearest document before that has them.
+
+    A very common seed lies in several partitions.  So the stretches with
+    which a partition's first seed begins (``side`` 0), and the last copies of
+    its last seed's stretches (``side`` 1), come as well, for :func:`_across`.
+    """
+    part = TaskContext.get().partitionId()
+    opening = last_seed = None
+    seen, seen_rows, seen_ids = (np.zeros(0, np.int64) for _ in range(3))
+
+    def found(rows, ids, first, last, source, stretch=None, side=None):
+        n = len(rows)
+        edge = [pa.nulls(n, pa.int64())] * 3 if side is None else [pa.array(stretch), pa.array(np.full(n, part)), pa.array(np.full(n, side))]
+        return pa.RecordBatch.from_arrays([*(pa.array(x) for x in (rows, ids, first, last, source)), *edge], names=["row", "id", "first", "last", "source", "stretch", "part", "side"])
+
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -91,23 +105,43 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.diff(lists.offsets.to_numpy())
         owner = np.repeat(np.arange(len(rows)), counts)
         place = starts[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        opening = seeds[0] if opening is None else opening
         if seeds[0] != last_seed:
             seen, seen_rows, seen_ids = seen[:0], seen_rows[:0], seen_ids[:0]
         values = np.concatenate([seen, lists.flatten().to_numpy()])
-        _, first, which = np.unique(values, return_index=True, return_inverse=True)
         all_ids, all_rows = np.concatenate([seen_ids, ids[owner]]), np.concatenate([seen_rows, rows[owner]])
-        source = first[which[len(seen) :]]
-        again = np.flatnonzero(source != np.arange(len(owner)) + len(seen))
-        o, p, s = owner[again], place[again], source[again]
+        order = np.argsort(values, kind="stable")
+        same = values[order[1:]] == values[order[:-1]]
+        before = np.full(len(values), -1)
+        before[order[1:][same]] = order[:-1][same]
+        before = before[len(seen) :]
+
+        again = np.flatnonzero(before >= 0)
+        o, p, s = owner[again], place[again], before[again]
         breaks = np.ones(len(o), dtype=bool)
         breaks[1:] = (o[1:] != o[:-1]) | (p[1:] != p[:-1] + 1) | (all_rows[s[1:]] != all_rows[s[:-1]])
         head = np.flatnonzero(breaks)
         tail = np.append(head[1:], len(o)) - 1 if len(o) else head
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rows[o[head]], ids[o[head]], p[head], p[tail], all_ids[s[head]])], names=["row", "id", "first", "last", "source"])
+        yield found(rows[o[head]], ids[o[head]], p[head], p[tail], all_ids[s[head]])
+
+        new = np.flatnonzero((before < 0) & (seeds[owner] == opening))
+        if len(new):
+            yield found(rows[owner[new]], ids[owner[new]], place[new], place[new], ids[owner[new]], values[len(seen) + new], 0)
         last_seed = seeds[-1]
         of_last = np.concatenate([np.full(len(seen), seeds[0] == last_seed), seeds[owner] == last_seed])
-        keep = first[of_last[first]]
+        newest = order[np.append(~same, True)] if len(order) else order
+        keep = newest[of_last[newest]]
         seen, seen_rows, seen_ids = values[keep], all_rows[keep], all_ids[keep]
+    if len(seen):
+        yield found(seen_rows, seen_ids, seen_rows, seen_rows, seen_ids, seen, 1)
+
+
+def _across(later: DataFrame) -> DataFrame:
+    """All runs, with those whose nearest copy before lies in another partition."""
+    columns = ["row", "id", "first", "last", "source"]
+    past = Window.partitionBy("stretch").orderBy("part", "side").rowsBetween(Window.unboundedPreceding, -1)
+    edges = later.where("side is not null").withColumn("source", F.last(F.when(F.col("side") == 1, F.col("source")), ignorenulls=True).over(past))
+    return later.where("side is null").select(columns).union(edges.where("side = 0 and source is not null").select(columns))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", least: int = LEAST, seed: int = SEED) -> DataFrame:
@@ -115,8 +149,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
 
     One row per passage: ``id_col``, ``first_word`` and ``end_word`` (the range
     of words, end excluded) and ``sources``, the ids of documents with the
-    first copy of a part of it.  The smallest id counts as first.  Passages that
-    overlap or touch are one.  Words are split at spaces and ASCII control
+    nearest earlier copy of a part of it.  Smaller ids are earlier.  Passages
+    that overlap or touch are one.  Words are split at spaces and ASCII control
     characters and A-Z is lower-cased.  Null and short texts have no passages.
     Ids are integers; -1 stands for a null id.
     """
@@ -129,8 +163,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     suffixes = source.select(F.monotonically_increasing_id().alias("row"), "id", "text").mapInArrow(_suffixes(least, seed, shared), "seed long, row long, id long, start long, stretches array<long>")
-    later = suffixes.repartition("seed").sortWithinPartitions("seed", "id", "row", "start").mapInArrow(_later, "row long, id long, first long, last long, source long")
-    later = cut_lineage(later, "later")
+    order = ["seed", "id", "row", "start"]
+    later = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_later, "row long, id long, first long, last long, source long, stretch long, part long, side long")
+    later = _across(cut_lineage(later, "later"))
 
     order = Window.partitionBy("row").orderBy("first", "last")
     before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -92,6 +92,18 @@ def test_repeated_passages(docs):
     assert all(r.sources for r in got)
 
 
+def test_very_common_passage_lies_in_several_partitions(spark):
+    passage = " ".join(f"w{i}" for i in range(70))
+    docs = spark.createDataFrame([(i, f"start{i} {passage} end{i}") for i in range(600)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(got) == list(range(1, 600))
+    assert all((r.first_word, r.end_word, r.sources) == (1, 71, [i - 1]) for i, r in got.items())
+
+
 @pytest.mark.parametrize("least", [1, 2, 3])
 def test_repeated_lines(spark, least):
     texts = ["a\nb\nc\nd", "x\na\nb\nc", "b\nc\nd\ne", "a\na\na\na\na", None, "", "\n\n", "a\nb\nc\nd", "q"]
