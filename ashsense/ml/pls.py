@@ -53,7 +53,8 @@ def moments(df: DataFrame, keys: Sequence[str], features: Sequence[str], target:
     return means.join(c, on=keys, how="inner")
 
 
-def _matrices(row: pd.Series, p: int, scale_features: bool = True) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def matrices(row: pd.Series, p: int, scale_features: bool = True) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Count, cross-products of (scaled) features and with the target, means and scales from a row of moments."""
     n = int(row["n"])
     xx = np.zeros((p, p))
     for i in range(p):
@@ -139,7 +140,7 @@ def fit(mom: DataFrame, keys: Sequence[str], features: Sequence[str], components
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, row in pdf.iterrows():
-            n, zz, zy, mean, scale = _matrices(row, p)
+            n, zz, zy, mean, scale = matrices(row, p)
             if n < 2:
                 continue
             b, w = pls1(zz, zy, components)
@@ -228,7 +229,7 @@ def fit_path(mom: DataFrame, keys: Sequence[str], features: Sequence[str], max_c
             if int(row["n"]) < 2:
                 continue
             for scaled in scalings:
-                _, zz, zy, mean, scale = _matrices(row, p, scaled)
+                _, zz, zy, mean, scale = matrices(row, p, scaled)
                 for k, b in enumerate(pls1_path(zz, zy, max_components), start=1):
                     raw = b / scale
                     intercept = float(row["y_mean"]) - float(raw @ mean)
