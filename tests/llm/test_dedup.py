@@ -124,6 +124,13 @@ def test_repeated_lines(spark, least):
         assert cleaned[i] == (None if text is None else "\n".join(x for p, x in enumerate(text.split("\n")) if (i, p) not in want))
 
 
+def test_repeated_line_goes_between_different_neighbours(spark):
+    texts = ["a\nnotice\nb", "c\nnotice\nd", "e\n\nf\nnotice", "g\n\nh", "notice"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert cleaned == {0: texts[0], 1: "c\nd", 2: "e\n\nf", 3: "g\n\nh", 4: ""}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact.exact_duplicates(none).count() == 0
