@@ -3,7 +3,9 @@
 Tokens are counted per cell of source, language and topic.  The cell weights
 are then raked: scaled so that the sources get their target shares, then the
 languages, then the topics, round after round until all three hold.  Documents
-are sampled with probabilities in proportion to the weight of their cell.
+are drawn at rates in proportion to the weight of their cell.  A rate above 1
+means whole copies and a chance of one more, so small groups reach their
+targets too.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from ashsense.session import cut_lineage
 
 #: Target shares are the corpus shares to this power: below 1, small groups gain.
 TEMPERATURE = 0.7
-#: Expected share of all tokens that the sample keeps.
+#: Expected tokens of the sample, extra copies included, as a share of the corpus's.
 BUDGET = 0.7
 #: Raking ends when no margin is off by more than this share of its target.
 TOLERANCE = 1e-3
@@ -68,60 +70,47 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return state.select(*named, "tokens", "weight")
 
 
-def _scale(cells: DataFrame, budget: float) -> float:
-    """The factor c for which sampling with min(1, c * weight) keeps ``budget`` of all tokens."""
-    total, most = cells.agg(F.sum("tokens"), F.max("weight")).first()
-    if not total or not most:
-        return 0.0
-    low, high = 0.0, 2.0**14
-    for _ in range(6):
-        steps = [low + (high - low) * (k / 16) ** 2 for k in range(17)]
-        sums = cells.agg(*[F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("weight") * c)) for c in steps]).first()
-        last = max(i for i, kept in enumerate(sums) if i == 0 or kept / total < budget)
-        if last == 16:
-            return high
-        low, high = steps[last], steps[last + 1]
-    return high
-
-
 def _cell(docs: DataFrame, topic: Column | None, text: str) -> DataFrame:
     """``docs`` with the cell of each row in ``__source``, ``__lang`` and ``__topic``."""
     topic = topic if topic is not None else topic_of(text)
     return docs.withColumns({"__source": F.coalesce("source", F.lit("")), "__lang": F.coalesce("lang", F.lit("")), "__topic": F.coalesce(topic, F.lit(""))})
 
 
-def probabilities(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataFrame] | None = None, text: str = "text", budget: float = BUDGET) -> DataFrame:
-    """The ``weight`` and sampling ``probability`` of each cell of source, language and topic.
+def rates(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataFrame] | None = None, text: str = "text", budget: float = BUDGET) -> DataFrame:
+    """The ``weight`` and ``rate`` (expected copies of a document) of each cell of source, language and topic.
 
     ``topic`` is an expression over ``docs`` (default :func:`topic_of`) and
     ``targets`` maps margins to tables of ``value`` and ``target`` (default:
     tempered shares).  A null source or language is a group of its own, shown
-    as an empty string.  Cells whose probability reaches 1 are kept whole, so a
-    very small group may stay below its target.
+    as an empty string.
     """
     words = F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(r"\S+")), F.lit(0)).cast("long")
     keyed = _cell(docs, topic, text).select(*[F.col(f"__{m}").alias(m) for m in MARGINS], words.alias("tokens"))
     cells = cut_lineage(keyed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     weights = rake(cells, targets or {m: tempered_targets(cells, m) for m in MARGINS})
-    scale = _scale(weights, budget)
-    return cut_lineage(weights.select(*MARGINS, "weight", F.least(F.lit(1.0), F.col("weight") * scale).alias("probability")), "odds")
+    total, weighted = weights.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("weight"))).first()
+    scale = budget * total / weighted if weighted else 0.0
+    return cut_lineage(weights.select(*MARGINS, "weight", (F.col("weight") * scale).alias("rate")), "rates")
 
 
-def draw(docs: DataFrame, odds: DataFrame, topic: Column | None = None, id_col: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
-    """``docs`` with their cell, ``__weight``, ``__probability`` and ``__kept``; the same id gets the same draw each time."""
-    odds = odds.select(*[F.col(c).alias(f"__{c}") for c in odds.columns])
+def draw(docs: DataFrame, found: DataFrame, topic: Column | None = None, id_col: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
+    """``docs`` with their cell, ``__weight``, ``__rate`` and ``__copies``; the same id gets the same draw each time."""
+    found = found.select(*[F.col(c).alias(f"__{c}") for c in found.columns])
     share = F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`")), F.lit(1 << 40)) / float(1 << 40)
-    return _cell(docs, topic, text).join(odds, [f"__{m}" for m in MARGINS]).withColumn("__kept", share < F.col("__probability"))
+    whole = F.floor("__rate")
+    copies = (whole + (share < F.col("__rate") - whole).cast("int")).cast("int")
+    return _cell(docs, topic, text).join(found, [f"__{m}" for m in MARGINS]).withColumn("__copies", copies)
 
 
 def sample_mix(docs: DataFrame, **options) -> DataFrame:
-    """The sampled rows of ``docs``, with their own columns; ``options`` are those of :func:`probabilities`."""
-    chosen = draw(docs, probabilities(docs, **options), options.get("topic"), text=options.get("text", "text"))
-    return chosen.where("__kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The sampled rows of ``docs``, each as often as drawn, with their own columns; ``options`` are those of :func:`rates`."""
+    chosen = draw(docs, rates(docs, **options), options.get("topic"), text=options.get("text", "text"))
+    copies = chosen.where("__copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    return copies.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's cell, sampling probability and draw."""
+    """Every document's cell, sampling rate and drawn copies."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    added = [F.col(f"__{c}").alias(c) for c in (*MARGINS, "weight", "probability", "kept")]
-    return draw(docs, probabilities(docs)).select("doc_id", *added)
+    added = [F.col(f"__{c}").alias(c) for c in (*MARGINS, "weight", "rate", "copies")]
+    return draw(docs, rates(docs)).select("doc_id", *added)

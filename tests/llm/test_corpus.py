@@ -98,6 +98,14 @@ def test_mixed_sample_keeps_its_budget(spark):
     assert mixing.sample_mix(docs.limit(0)).count() == 0
 
 
+def test_small_source_reaches_its_target(spark):
+    rows = [(i, "word " * 10, "small" if i % 100 == 0 else "big", "en") for i in range(8000)]
+    kept = mixing.sample_mix(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"))
+    counts = {r.source: r["count"] for r in kept.groupBy("source").count().collect()}
+    target = 1 / (1 + 99**mixing.TEMPERATURE)
+    assert counts["small"] / sum(counts.values()) == pytest.approx(target, rel=0.1)
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up insults stand in for real ones.
     pick = random.Random(4)
