@@ -291,7 +291,7 @@ def _open_groups(met: DataFrame, classes: DataFrame, maps: DataFrame, source: Da
     return near.join(sets, ["high", "low"]).select("at", "part", "row", "member", "tokens").groupBy("at", "part").applyInPandas(_linked(percent), "a long, b long")
 
 
-def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT, row: str | None = None) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``n_shingles`` and ``component_id``.
 
     Words are split at spaces and ASCII control characters, with A-Z
@@ -301,11 +301,15 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     reach, a row's own included.  Texts without words, and nulls, have no
     tokens and link with nothing.  Ids are integers and may repeat or be null;
     a null id never names a component that has another.
+
+    ``row`` may name a column of distinct integers that tells rows with the
+    same id apart.  It is then returned too, with ``component``: a number that
+    no other component has, even where ids repeat.
     """
-    source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
+    source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"), (F.col(f"`{row}`") if row else F.monotonically_increasing_id()).alias("row"))
     sc = docs.sparkSession.sparkContext
     frequent = sc.broadcast(_frequent(source, size, KNOWN_FREQUENT))
-    rows = cut_lineage(_profiles(source.select(F.monotonically_increasing_id().alias("row"), "id", "text"), frequent, size, percent), "profiles")
+    rows = cut_lineage(_profiles(source.select("row", "id", "text"), frequent, size, percent), "profiles")
 
     first = F.min(F.struct("row", "n", "lead")).alias("first")
     classes = rows.where("n > 0").groupBy("high", "low").agg(first).select("high", "low", "first.*")
@@ -326,9 +330,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     ids = rows.where("n > 0").groupBy("high", "low").agg(F.min("id").alias("id"))
     named = cut_lineage(named.join(ids, ["high", "low"]), "named")
     smallest = cut_lineage(named.groupBy("component").agg(F.min("id").alias("component_id")), "smallest")
-    named = cut_lineage(named.join(smallest, "component").select("high", "low", "component_id"), "components")
-    light = rows.select("id", "n", F.when(F.col("n") > 0, F.col("high")).alias("high"), F.when(F.col("n") > 0, F.col("low")).alias("low"))
-    return light.join(named, ["high", "low"], "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    named = cut_lineage(named.join(smallest, "component").select("high", "low", "component_id", "component"), "components")
+    light = rows.select("row", "id", "n", F.when(F.col("n") > 0, F.col("high")).alias("high"), F.when(F.col("n") > 0, F.col("low")).alias("low"))
+    keys = [F.col("row").alias(row), F.coalesce("component", "row").alias("component")] if row else []
+    return light.join(named, ["high", "low"], "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), *keys)
 
 
 def jaccard_components_job(spark: SparkSession, folder: str) -> DataFrame:

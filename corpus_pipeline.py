@@ -26,9 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    others = jaccard_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(cut_lineage(others, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the first with the smallest id, or without an id if none has one."""
+    keyed = cut_lineage(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed")
+    rows = cut_lineage(jaccard_components(keyed, row="__row"), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
+    groups = rows.groupBy("component").agg(first, F.count("*").alias("n")).where("n > 1")
+    groups = cut_lineage(groups.select("component", F.col("first.__row").alias("__first")), "groups")
+    others = rows.join(groups, "component").where("__row <> __first").select("__row")
+    return keyed.join(cut_lineage(others, "others"), "__row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ashsense.llm import decontamination, mixing, secrets, sharding, toxicity, warc
 
 PAGES = "page_id long, url string, html string, size string, key string"
@@ -106,6 +107,15 @@ def test_small_source_reaches_its_target(spark):
     assert counts["small"] / sum(counts.values()) == pytest.approx(target, rel=0.1)
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(30)) for k in "abcd")
+    rows = [(1, a), (1, a), (2, a + " end"), (None, a), (None, b), (None, b), (0, c), (3, c), (3, d), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, a), (None, b), (0, c), (3, d), (4, None), (5, "")]))
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up insults stand in for real ones.
     pick = random.Random(4)
