@@ -72,8 +72,9 @@ def _powers(n: int, base: np.uint64) -> np.ndarray:
 class Splitter:
     """Splits Arrow string arrays into hashed words, a bounded number of bytes at a time."""
 
-    def __init__(self, word_bytes: np.ndarray):
+    def __init__(self, word_bytes: np.ndarray, lower: bool = True):
         self.word_bytes = word_bytes
+        self.lower = lower
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def _grow(self, n: int) -> None:
@@ -98,7 +99,7 @@ class Splitter:
     def _slice(self, first: int, offsets: np.ndarray, data: np.ndarray) -> Words:
         n = len(data)
         self._grow(n + 1)
-        data = _LOWER[data]
+        data = _LOWER[data] if self.lower else data
         inside = np.zeros(n + 2, dtype=bool)
         inside[1:-1] = self.word_bytes[data]
         starts = inside[1:-1] & ~inside[:-2]
@@ -114,15 +115,25 @@ class Splitter:
         return Words(first, np.searchsorted(starts, offsets), hashes, starts, ends, data)
 
 
+def positions(words: Words, size: int) -> np.ndarray:
+    """For every run that :func:`windows` returns, the index of its first word."""
+    return _runs(words, size)[0]
+
+
+def _runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.diff(words.bounds)
+    runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    bounds = np.concatenate([[0], np.cumsum(runs)])
+    return np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], runs), bounds
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words and each document's bounds in them.
 
     A document with fewer words, but not none, has one run: all its words.
     """
     counts = np.diff(words.bounds)
-    runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
-    bounds = np.concatenate([[0], np.cumsum(runs)])
-    at = np.arange(bounds[-1]) + np.repeat(words.bounds[:-1] - bounds[:-1], runs)
+    at, bounds = _runs(words, size)
     padded = np.concatenate([words.hashes, np.zeros(size, np.uint64)])
     total = np.zeros(len(at), dtype=np.uint64)
     for k in range(size):
