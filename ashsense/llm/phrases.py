@@ -17,7 +17,7 @@ fails at the next count, so the bound steers cost, not results.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
 
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ashsense.llm.words import Splitter, mix, separators
+from ashsense.llm.words import Splitter, Words, mix, separators
 from ashsense.session import cut_lineage
 
 #: Occurrences of a phrase from which it counts as frequent.
@@ -54,22 +54,39 @@ def _language_seed(lang: str) -> np.uint64:
     return np.frombuffer(blake2b(lang.encode(), digest_size=8).digest(), np.uint64)[0]
 
 
-def _occurrences(batch: pa.RecordBatch) -> Iterator[tuple[int, str, np.ndarray, np.ndarray, Callable[[int], str]]]:
-    """Per text: its row, language, places and codes of its words, and a function that spells a word.
+def _occurrences(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """Words of consecutive texts with their rows, places and codes.
 
-    Places skip one number wherever a piece ends.  Codes differ by language.
+    Places skip one number wherever a piece or a text ends.  Codes differ by language.
     """
-    langs, seeds = batch.column("lang").to_pylist(), {}
+    langs = batch.column("lang").dictionary_encode()
+    kinds = langs.indices.to_numpy()
+    seeds = np.array([_language_seed(lang) for lang in langs.dictionary.to_pylist()], dtype=np.uint64)
     for words in Splitter(_WORDS).split(batch.column("text")):
-        ends = np.concatenate([[0], np.cumsum(_ENDS[words.data])])
-        for i, (first, last) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-            starts = words.starts[first:last]
-            lang = langs[words.first + i]
-            if lang not in seeds:
-                seeds[lang] = _language_seed(lang)
-            piece = np.cumsum(np.concatenate([[0], np.diff(ends[starts]) > 0])) if len(starts) else starts
-            spell = lambda k, at=first, words=words: words.data[words.starts[at + k] : words.ends[at + k]].tobytes().decode()
-            yield words.first + i, lang, np.arange(len(starts)) + piece, mix(words.hashes[first:last] ^ seeds[lang]), spell
+        rows = np.repeat(np.arange(words.first, words.first + len(words)), np.diff(words.bounds))
+        if len(rows):
+            ends = np.cumsum(_ENDS[words.data], dtype=np.int32)[words.starts]
+            apart = (ends[1:] != ends[:-1]) | (rows[1:] != rows[:-1])
+            yield words, rows, np.arange(len(rows)) + np.concatenate([[0], np.cumsum(apart)]), mix(words.hashes ^ seeds[kinds[rows]])
+
+
+def _spelled(words: Words, which: np.ndarray) -> pa.Array:
+    lengths = words.ends[which] - words.starts[which]
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    letters = words.data[np.arange(bounds[-1]) + np.repeat(words.starts[which] - bounds[:-1], lengths)]
+    return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(letters))
+
+
+def _added_up(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct code is first, and the sum of its counts."""
+    order = np.argsort(codes, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], codes[order][1:] != codes[order][:-1]]))
+    return order[starts], np.add.reduceat(counts[order], starts)
+
+
+def _batches(**columns: pa.Array) -> Iterator[pa.RecordBatch]:
+    """One table as many small batches."""
+    yield from pa.table(columns).to_batches(max_chunksize=1 << 16)
 
 
 def _merged(relation: Relation) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,30 +102,24 @@ def _code(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Language, code, spelling and number of occurrences of each word, added up over many texts."""
-    held: dict[int, list] = {}
-    size = 0
+    held, size = [], 0
 
-    def flush() -> pa.RecordBatch:
-        rows = list(held.values())
-        codes = pa.array(np.fromiter(held, np.uint64, len(held)).view(np.int64))
-        return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.string()), codes, pa.array([r[2] for r in rows], pa.string()), pa.array([r[0] for r in rows], pa.int64())], names=["lang", "code", "phrase", "n"])
+    def flush() -> Iterator[pa.RecordBatch]:
+        langs, codes, counts, phrases = zip(*held)
+        codes = np.concatenate(codes)
+        first, n = _added_up(codes, np.concatenate(counts))
+        yield from _batches(lang=pa.concat_arrays(langs).take(first), code=pa.array(codes[first].view(np.int64)), phrase=pa.concat_arrays(phrases).take(first).cast(pa.string()), n=pa.array(n))
 
     for batch in batches:
-        for _, lang, _, codes, spell in _occurrences(batch):
+        for words, rows, _, codes in _occurrences(batch):
             found, first, counts = np.unique(codes, return_index=True, return_counts=True)
-            for code, k, n in zip(found.tolist(), first.tolist(), counts.tolist()):
-                if code in held:
-                    held[code][0] += n
-                else:
-                    word = spell(k)
-                    held[code] = [n, lang, word]
-                    size += 200 + len(word)
-            if size > 64 << 20:
-                yield flush()
-                held.clear()
-                size = 0
+            held.append((batch.column("lang").take(rows[first]), found, counts, _spelled(words, first)))
+            size += len(found)
+            if size > _HELD // 2:
+                yield from flush()
+                held, size = [], 0
     if held:
-        yield flush()
+        yield from flush()
 
 
 class _Frequent:
@@ -141,68 +152,62 @@ class _Frequent:
 
 
 def _word_relation(texts: DataFrame, frequent: _Frequent) -> DataFrame:
-    """The stored relation of frequent words: one row per text, with places and codes in order of place."""
+    """The stored relation of frequent words: places and codes in order of place, many texts to a row."""
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, places, codes = [], [], []
-            for _, lang, at, code, _ in _occurrences(batch):
-                at, code = frequent.keep((at, code))
-                if len(at) > 1:
-                    langs.append(lang)
-                    places.append(np.diff(at, prepend=0).astype(np.int32).tobytes())
-                    codes.append(code.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(places, pa.binary()), pa.array(codes, pa.binary())], names=["lang", "places", "codes"])
+            for _, _, places, codes in _occurrences(batch):
+                places, codes = frequent.keep((places, codes))
+                steps = np.diff(places, prepend=0).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array([steps.tobytes()]), pa.array([codes.tobytes()])], names=["steps", "codes"])
 
-    return texts.mapInArrow(relate, "lang string, places binary, codes binary")
+    return texts.mapInArrow(relate, "steps binary, codes binary")
 
 
-def _phrase_counts(relation: DataFrame, length: int, filters: list[_Frequent]) -> DataFrame:
-    """Phrases of ``length`` words: language, code, the codes without the last and the first word, and occurrences.
+def _phrase_counts(relation: DataFrame, filters: list[_Frequent]) -> DataFrame:
+    """Phrases with their code, the codes without the last and without the first word, and their occurrences.
 
-    ``filters`` has one for each length from 2 on that is shorter.
+    They have two words more than there are ``filters``: one for the frequent
+    phrases of each length from 2 up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list] = {}
-        size = 0
+        held, size = [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for lang, parts in held.items():
-                codes, heads, tails = (np.concatenate(p) for p in zip(*parts))
-                codes, first, n = np.unique(codes, return_index=True, return_counts=True)
-                columns = [pa.array(x.view(np.int64)) for x in (codes, heads[first], tails[first])]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), *columns, pa.array(n.astype(np.int64))], names=["lang", "code", "head", "tail", "n"])
+            heads, tails = (np.concatenate(p) for p in zip(*held))
+            codes = _code(heads, tails)
+            first, n = _added_up(codes, np.ones(len(codes), dtype=np.int64))
+            yield from _batches(**{name: pa.array(x[first].view(np.int64)) for name, x in (("code", codes), ("head", heads), ("tail", tails))}, n=pa.array(n))
 
         for batch in batches:
-            for lang, places, codes in zip(batch.column("lang").to_pylist(), batch.column("places"), batch.column("codes")):
-                at = np.cumsum(np.frombuffer(places.as_buffer(), np.int32), dtype=np.int64)
-                relation = at, np.frombuffer(codes.as_buffer(), np.uint64)
+            for steps, codes in zip(batch.column("steps"), batch.column("codes")):
+                places = np.cumsum(np.frombuffer(steps.as_buffer(), np.int32), dtype=np.int64)
+                relation = places, np.frombuffer(codes.as_buffer(), np.uint64)
                 for frequent in filters:
-                    at, heads, tails = _merged(relation)
-                    relation = frequent.keep((at, _code(heads, tails)))
+                    places, heads, tails = _merged(relation)
+                    relation = frequent.keep((places, _code(heads, tails)))
                 _, heads, tails = _merged(relation)
-                if len(heads):
-                    held.setdefault(lang, []).append((_code(heads, tails), heads, tails))
-                    size += len(heads)
+                held.append((heads, tails))
+                size += len(heads)
                 if size > _HELD:
                     yield from flush()
-                    held.clear()
-                    size = 0
-        yield from flush()
+                    held, size = [], 0
+        if size:
+            yield from flush()
 
-    counts = relation.mapInArrow(count, "lang string, code long, head long, tail long, n long")
-    return counts.groupBy("lang", "code").agg(F.first("head").alias("head"), F.first("tail").alias("tail"), F.sum("n").alias("n"))
+    counts = relation.mapInArrow(count, "code long, head long, tail long, n long")
+    return counts.groupBy("code", "head", "tail").agg(F.sum("n").alias("n"))
 
 
 def _described(counts: DataFrame, shorter: DataFrame) -> DataFrame:
     """``counts`` with the phrase and the occurrences of its beginnings and endings, shortest beginning first."""
-    part = lambda name: shorter.select(F.col("lang"), F.col("code").alias(name), F.struct("phrase", "n", "starts", "ends").alias(f"{name}_part"))
-    both = counts.join(part("head"), ["lang", "head"]).join(part("tail"), ["lang", "tail"])
+    part = lambda name: shorter.select(F.col("code").alias(name), F.struct("lang", "phrase", "n", "starts", "ends").alias(f"{name}_part"))
+    both = counts.join(part("head"), "head").join(part("tail"), "tail")
     phrase = F.concat("head_part.phrase", F.lit(" "), F.substring_index("tail_part.phrase", " ", -1))
     starts = F.concat("head_part.starts", F.array("head_part.n"))
     ends = F.concat(F.array("tail_part.n"), "tail_part.ends")
-    return both.select("lang", "code", "head", "tail", "n", phrase.alias("phrase"), starts.alias("starts"), ends.alias("ends"))
+    return both.select("head_part.lang", "code", "head", "tail", "n", phrase.alias("phrase"), starts.alias("starts"), ends.alias("ends"))
 
 
 def best_cut(count: str, starts: str, ends: str) -> Column:
@@ -230,7 +235,7 @@ def mine_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", longes
     without a language count as ``und``.
     """
     texts = docs.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    words = texts.mapInArrow(_word_counts, "lang string, code long, phrase string, n long").groupBy("lang", "code").agg(F.first("phrase").alias("phrase"), F.sum("n").alias("n"))
+    words = texts.mapInArrow(_word_counts, "lang string, code long, phrase string, n long").groupBy("lang", "code", "phrase").agg(F.sum("n").alias("n"))
     words = cut_lineage(words, "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     none = F.array().cast("array<long>")
@@ -239,19 +244,19 @@ def mine_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", longes
 
     found, filters = [], []
     for length in range(2, longest + 1):
-        counts = _phrase_counts(relation, length, filters).where(F.col("n") >= least)
+        counts = _phrase_counts(relation, filters).where(F.col("n") >= least)
         shorter = cut_lineage(_described(counts, shorter), f"phrases-{length}")
         found.append(shorter)
         if length < longest:
             filters.append(_Frequent(shorter))
 
     # A phrase this frequent inside a much longer one is so inside each one between them, too.
-    around = [p.select("lang", F.explode(F.array_distinct(F.array("head", "tail"))).alias("code"), F.col("n").alias("around")) for p in found[1:]]
+    around = [p.select(F.explode(F.array_distinct(F.array("head", "tail"))).alias("code"), F.col("n").alias("around")) for p in found[1:]]
     candidates = []
     for phrases, longer in zip(found, [*around, None]):
         if longer is not None:
-            most = longer.groupBy("lang", "code").agg(F.max("around").alias("around"))
-            phrases = phrases.join(most, ["lang", "code"], "left").where("around is null or 100 * around < %d * n" % covered)
+            most = longer.groupBy("code").agg(F.max("around").alias("around"))
+            phrases = phrases.join(most, "code", "left").where("around is null or 100 * around < %d * n" % covered)
         candidates.append(phrases.select("lang", "phrase", "n", "starts", "ends"))
 
     scored = reduce(DataFrame.union, candidates).withColumn("cut", best_cut("n", "starts", "ends")).select("lang", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", "cut.score")
