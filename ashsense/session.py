@@ -83,6 +83,8 @@ def local_path(path: str) -> str:
 # same application is written once and reused.
 
 _STAGES: dict[tuple, str] = {}
+#: Names of the folders that cut_lineage wrote in this process; each is unique.
+_WRITTEN: set[str] = set()
 
 
 def _input_signature(spark: SparkSession, paths: tuple[str, ...]) -> tuple:
@@ -125,9 +127,21 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_output_dir(spark, name)
     _delete_at_exit(spark, path)
     df.write.mode("error").parquet(path)
+    _WRITTEN.add(path.rsplit("/", 1)[1])
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop_stages(*stages: DataFrame) -> None:
+    """Delete tables that :func:`cut_lineage` wrote in this run, once nothing will read them again."""
+    for df in stages:
+        spark = df.sparkSession
+        for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            if path.getName() in _WRITTEN and folder.endswith(f"/ashsense/{path.getName()}"):
+                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+                _WRITTEN.discard(path.getName())
+
+
 def stage(spark: SparkSession, name: str, inputs: tuple[str, ...], build) -> DataFrame:
     """The stage ``name`` built from ``inputs`` by ``build()``, written once per application."""
     key = (spark.sparkContext.applicationId, name, _input_signature(spark, tuple(inputs)))
