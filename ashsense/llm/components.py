@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ashsense.session import cut_lineage
+from ashsense.session import cut_lineage, drop_stages
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -29,11 +29,16 @@ def components(edges: DataFrame) -> DataFrame:
     repeats are allowed, rows with a null are not links.  Columns: ``node``
     and ``component``.  Nodes without links are not listed.
     """
-    tidy = lambda e: cut_lineage(e.where("a <> b").distinct(), "stars")
+    def tidy(step: DataFrame, *used: DataFrame) -> DataFrame:
+        step = cut_lineage(step.where("a <> b").distinct(), "stars")
+        drop_stages(*used)
+        return step
+
     edges = tidy(edges.select("a", "b"))
     before = None
     while True:
-        edges = tidy(_small_star(tidy(_large_star(edges))))
+        large = tidy(_large_star(edges), edges)
+        edges = tidy(_small_star(large), large)
         state = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
         if state == before or not state[0]:
             break

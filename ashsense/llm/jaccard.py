@@ -6,9 +6,10 @@ with equal sets collapse into one class first.  Then:
 1. Classes are sorted by their smallest token, which similar documents tend to
    share, and cut into groups of bounded size.
 2. The matrix says which tokens occur in which group.  If two documents reach
-   the threshold, they share one of the rarest tokens of each ("prefix"), so
-   the matrix holds only those, and a document can overlap enough only with
-   groups that it meets there.
+   the threshold, they share a tenth of their tokens among the rarest ones of
+   each ("prefix"), so the matrix holds only those.  How many of a document's
+   tokens the group's union has there bounds the overlap with its members; a
+   group with too few can't qualify.
 3. Qualifying groups are opened.  Parity bitmaps bound the overlap with each
    member, and full token sets decide what is left.
 
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ashsense.llm.components import components
 from ashsense.llm.words import SPACED, Splitter, windows
-from ashsense.session import cut_lineage
+from ashsense.session import cut_lineage, drop_stages
 
 SHINGLE = 5
 #: Least similarity of linked documents, in percent.
@@ -46,7 +47,7 @@ GROUP = 512
 QUERIES = 2048
 #: The most frequent tokens, up to this many, count as the least rare; this steers cost, not results.
 KNOWN_FREQUENT = 1 << 17
-_FLUSH = 4_000_000
+_FLUSH = 1_000_000
 _FILTER_BITS = 23
 
 
@@ -59,6 +60,13 @@ def _token_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[first:last])
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what is made of them stays small, too."""
+    for batch in batches:
+        for first in range(0, len(batch), 256):
+            yield batch.slice(first, 256)
+
+
 def _set_key(tokens: np.ndarray) -> tuple[int, int]:
     return tuple(np.frombuffer(blake2b(tokens.tobytes(), digest_size=16).digest(), dtype=np.int64).tolist())
 
@@ -68,6 +76,11 @@ def _least_overlap(total, percent: int):
     return -(-percent * total // (100 + percent))
 
 
+def _least_shared(n):
+    """How many tokens a document of ``n`` tokens and a larger or equal partner have in common in their prefixes, at least."""
+    return n // 10 + 1
+
+
 def _bitmap(tokens: np.ndarray) -> np.ndarray:
     """Parity of the number of tokens per cell, about two cells for each token."""
     cells = 64 << max(0, int(2 * len(tokens) - 1).bit_length() - 6)
@@ -86,7 +99,7 @@ def _frequent(docs: DataFrame, size: int, known: int) -> np.ndarray:
             often = counts > 3
             return pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(counts[often])], names=["token", "n"])
 
-        for batch in batches:
+        for batch in _few(batches):
             for tokens in _token_sets(batch.column(0), size):
                 held.append(tokens)
                 n += len(tokens)
@@ -107,7 +120,7 @@ def _profiles(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, often = frequent.value["token"].copy(), frequent.value["n"].copy()
-        for batch in batches:
+        for batch in _few(batches):
             sizes, keys, leads, rare, bitmaps = [], [], [], [], []
             for tokens in _token_sets(batch.column("text"), size):
                 n = len(tokens)
@@ -118,8 +131,8 @@ def _profiles(docs: DataFrame, frequent, size: int, percent: int) -> DataFrame:
                 if len(known) and n:
                     at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
                     tokens = tokens[np.argsort(np.where(known[at] == tokens, often[at], 0), kind="stable")]
-                # A partner has at least percent/100 of the size, so it shares more than the rest.
-                rare.append(tokens[: n - -(-percent * n // 100) + 1] if n else tokens)
+                # A partner shares percent/100 of the tokens, so the first shared ones come no later than this.
+                rare.append(tokens[: n - -(-percent * n // 100) + _least_shared(n)] if n else tokens)
             bounds = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
             prefix = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.uint64), *rare]).view(np.int64)))
             high, low = zip(*keys) if keys else ((), ())
@@ -155,15 +168,32 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (tokens, at, rows, lead)], names=[*columns, "lead"])
 
 
-def _strays(shared: DataFrame, joined: DataFrame) -> DataFrame:
-    """Rows outside the main component of a token they share, with the groups that have the token."""
+def _qualifying(hits: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Groups (at) whose token union has enough of a row's tokens; ``hits`` has one row for each such token.
+
+    A partner may have percent/100 of the row's tokens.  Half of those that
+    both must share is enough, as the partner may account for the other half.
+    """
+    smaller = F.ceil(F.col("n") * percent / 100)
+    met = hits.groupBy("at", "row").agg(F.count("*").alias("hits")).join(classes.select("row", "n"), "row")
+    return met.where(F.col("hits") * 2 >= F.floor(smaller / 10) + 1).select("at", "row")
+
+
+def _strays(shared: DataFrame, joined: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Rows outside the main component of tokens they share, with the groups that qualify through these tokens.
+
+    Two rows that aren't joined yet can't both be in the main component, so for
+    each token that they share, one of them is here.
+    """
     label = F.coalesce("component", "row").alias("component")
     shared = cut_lineage(shared.join(joined, F.col("row") == F.col("node"), "left").select("token", "at", "row", label), "labelled")
     main = shared.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n"))
     main = cut_lineage(main.where("n > 1").select("token", "main.component"), "main")
     strays = shared.join(main.withColumnRenamed("component", "main"), "token").where("component <> main").select("token", "row")
-    groups = shared.join(main.select("token"), "token").select("token", "at").distinct()
-    return strays.join(cut_lineage(groups, "groups"), "token").select("at", "row").distinct()
+    groups = cut_lineage(shared.join(main.select("token"), "token").select("token", "at").distinct(), "groups")
+    met = cut_lineage(_qualifying(strays.join(groups, "token").select("at", "row"), classes, percent), "met")
+    drop_stages(shared, main, groups)
+    return met
 
 
 def _fold(maps: np.ndarray) -> np.ndarray:
@@ -247,7 +277,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in _few(batches):
             found, size_held = [], 0
             for tokens in _token_sets(batch.column(0), size):
                 if not len(tokens):
@@ -261,7 +291,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 if size_held > 16 << 20:
                     yield _sets_batch(found)
                     found, size_held = [], 0
-            if len(seen) > 1_000_000:
+            if len(seen) > 100_000:
                 seen.clear()
             yield _sets_batch(found)
 
@@ -279,7 +309,6 @@ def _open_groups(met: DataFrame, classes: DataFrame, maps: DataFrame, source: Da
     A group that very many rows meet is opened in several tasks, each for a
     part of the rows.
     """
-    met = cut_lineage(met, "met")
     parts = cut_lineage(met.groupBy("at").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("parts")), "parts")
     part = F.pmod(F.hash("row"), F.col("parts")).alias("part")
     queries = met.join(parts, "at").select("at", part, "row", F.lit(False).alias("member")).join(maps, "row")
@@ -287,8 +316,12 @@ def _open_groups(met: DataFrame, classes: DataFrame, maps: DataFrame, source: Da
     columns = ["at", "part", "row", "member", "n", "bitmap"]
     near = queries.select(columns).union(members.select(columns)).groupBy("at", "part").applyInPandas(_bounded(percent), "at long, part int, row long, member boolean")
     near = cut_lineage(near.join(classes.select("row", "high", "low"), "row"), "near")
-    sets = cut_lineage(_full_sets(source, near, size), "sets").dropDuplicates(["high", "low"])
-    return near.join(sets, ["high", "low"]).select("at", "part", "row", "member", "tokens").groupBy("at", "part").applyInPandas(_linked(percent), "a long, b long")
+    found = cut_lineage(_full_sets(source, near, size), "sets")
+    sets = found.dropDuplicates(["high", "low"])
+    opened = near.join(sets, ["high", "low"]).select("at", "part", "row", "member", "tokens")
+    links = cut_lineage(opened.groupBy("at", "part").applyInPandas(_linked(percent), "a long, b long"), "links")
+    drop_stages(parts, near, found)
+    return links
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size: int = SHINGLE, percent: int = PERCENT, row: str | None = None) -> DataFrame:
@@ -321,19 +354,22 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text: str = "tex
     shared = cut_lineage(shared, "shared")
 
     maps = rows.select("row", "n", "bitmap")
-    met = shared.select("at", "row").union(shared.select("lead", "row")).distinct()
-    links = cut_lineage(_open_groups(met, classes, maps, source, size, percent), "links")
-    met = _strays(shared, components(links))
-    joined = components(links.union(_open_groups(met, classes, maps, source, size, percent)))
+    near = _qualifying(shared.select(F.col("lead").alias("at"), "row"), classes, percent)
+    near = cut_lineage(classes.select("at", "row").union(near).distinct(), "met")
+    links = _open_groups(near, classes, maps, source, size, percent)
+    far = _strays(shared, components(links), classes, percent)
+    more = _open_groups(far, classes, maps, source, size, percent)
+    joined = components(links.union(more))
 
     named = classes.select("high", "low", "row").join(joined, F.col("row") == F.col("node"), "left").select("high", "low", F.coalesce("component", "row").alias("component"))
     ids = rows.where("n > 0").groupBy("high", "low").agg(F.min("id").alias("id"))
     named = cut_lineage(named.join(ids, ["high", "low"]), "named")
     smallest = cut_lineage(named.groupBy("component").agg(F.min("id").alias("component_id")), "smallest")
-    named = cut_lineage(named.join(smallest, "component").select("high", "low", "component_id", "component"), "components")
-    light = rows.select("row", "id", "n", F.when(F.col("n") > 0, F.col("high")).alias("high"), F.when(F.col("n") > 0, F.col("low")).alias("low"))
+    found = cut_lineage(named.join(smallest, "component").select("high", "low", "component_id", "component"), "components")
+    light = cut_lineage(rows.select("row", "id", "n", F.when(F.col("n") > 0, F.col("high")).alias("high"), F.when(F.col("n") > 0, F.col("low")).alias("low")), "rows")
+    drop_stages(rows, classes, shared, near, links, far, more, named, smallest)
     keys = [F.col("row").alias(row), F.coalesce("component", "row").alias("component")] if row else []
-    return light.join(named, ["high", "low"], "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), *keys)
+    return light.join(found, ["high", "low"], "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), *keys)
 
 
 def jaccard_components_job(spark: SparkSession, folder: str) -> DataFrame:
