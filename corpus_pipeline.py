@@ -15,7 +15,7 @@ from ashsense.llm.jaccard import jaccard_components
 from ashsense.llm.mixing import sample_mix
 from ashsense.llm.sharding import place
 from ashsense.llm.toxicity import fit_toxicity, held_out
-from ashsense.session import cut_lineage
+from ashsense.session import cut_lineage, drop_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
     groups = rows.groupBy("component").agg(first, F.count("*").alias("n")).where("n > 1")
     groups = cut_lineage(groups.select("component", F.col("first.__row").alias("__first")), "groups")
-    others = rows.join(groups, "component").where("__row <> __first").select("__row")
-    return keyed.join(cut_lineage(others, "others"), "__row", "left_anti").select(*docs.columns)
+    others = cut_lineage(rows.join(groups, "component").where("__row <> __first").select("__row"), "others")
+    drop_stages(rows, groups)
+    return keyed.join(others, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,5 +65,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, folder), name.replace(" ", "-"))
+        kept = cut_lineage(stage(spark, docs, folder), name.replace(" ", "-"))
+        drop_stages(docs)
+        docs = kept
     return docs
