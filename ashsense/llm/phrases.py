@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ashsense.llm.words import Splitter, Words, mix, separators
-from ashsense.session import cut_lineage
+from ashsense.session import cut_lineage, drop_stages
 
 #: Occurrences of a phrase from which it counts as frequent.
 LEAST = 10
@@ -42,8 +42,10 @@ _PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 _WORDS = separators((0x20, 0x20), (0x09, 0x0D), *[(b, b) for b in b".,;:!?"])
 _ENDS = np.isin(np.arange(256), list(_PIECE_ENDS))
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
+#: Words in a row of the stored relation, about.
+_ROW = 64
 #: Occurrences that a task holds before it adds them up.
-_HELD = 1 << 20
+_HELD = 1 << 19
 #: Largest size of the filter for frequent phrases, as a power of two in bits.
 _FILTER_BITS = 28
 
@@ -151,15 +153,34 @@ class _Frequent:
         return places[inside], codes[inside]
 
 
+def _joined(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary row for the values between each two neighbouring bounds."""
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _all_values(rows: pa.Array, kind: type) -> np.ndarray:
+    """The values of all rows together."""
+    _, offsets, data = rows.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[rows.offset : rows.offset + len(rows) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind)
+
+
 def _word_relation(texts: DataFrame, frequent: _Frequent) -> DataFrame:
-    """The stored relation of frequent words: places and codes in order of place, many texts to a row."""
+    """The stored relation of frequent words: steps to each place and codes, in order of place.
+
+    A row holds a few whole pieces.  A step is 1 to the neighbouring place and
+    2 to any further one, as nothing else matters for merging.
+    """
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, places, codes in _occurrences(batch):
                 places, codes = frequent.keep((places, codes))
-                steps = np.diff(places, prepend=0).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array([steps.tobytes()]), pa.array([codes.tobytes()])], names=["steps", "codes"])
+                if len(codes):
+                    steps = np.minimum(np.diff(places, prepend=-2), 2).astype(np.uint8)
+                    gaps = np.append(np.flatnonzero(steps == 2), len(steps))
+                    bounds = np.unique(gaps[np.searchsorted(gaps, np.arange(0, len(steps) + _ROW, _ROW).clip(max=len(steps)))])
+                    yield pa.RecordBatch.from_arrays([_joined(steps, bounds), _joined(codes, bounds)], names=["steps", "codes"])
 
     return texts.mapInArrow(relate, "steps binary, codes binary")
 
@@ -181,23 +202,25 @@ def _phrase_counts(relation: DataFrame, filters: list[_Frequent]) -> DataFrame:
             yield from _batches(**{name: pa.array(x[first].view(np.int64)) for name, x in (("code", codes), ("head", heads), ("tail", tails))}, n=pa.array(n))
 
         for batch in batches:
-            for steps, codes in zip(batch.column("steps"), batch.column("codes")):
-                places = np.cumsum(np.frombuffer(steps.as_buffer(), np.int32), dtype=np.int64)
-                relation = places, np.frombuffer(codes.as_buffer(), np.uint64)
-                for frequent in filters:
-                    places, heads, tails = _merged(relation)
-                    relation = frequent.keep((places, _code(heads, tails)))
-                _, heads, tails = _merged(relation)
-                held.append((heads, tails))
-                size += len(heads)
-                if size > _HELD:
-                    yield from flush()
-                    held, size = [], 0
+            if not len(batch):
+                continue
+            places = np.cumsum(_all_values(batch.column("steps"), np.uint8), dtype=np.int64)
+            relation = places, _all_values(batch.column("codes"), np.uint64)
+            for frequent in filters:
+                places, heads, tails = _merged(relation)
+                relation = frequent.keep((places, _code(heads, tails)))
+            _, heads, tails = _merged(relation)
+            held.append((heads, tails))
+            size += len(heads)
+            if size > _HELD:
+                yield from flush()
+                held, size = [], 0
         if size:
             yield from flush()
 
     counts = relation.mapInArrow(count, "code long, head long, tail long, n long")
-    return counts.groupBy("code", "head", "tail").agg(F.sum("n").alias("n"))
+    # Tasks have added up what they hold already, so Spark doesn't try that again before the shuffle.
+    return counts.repartition("code").groupBy("code", "head", "tail").agg(F.sum("n").alias("n"))
 
 
 def _described(counts: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -250,6 +273,8 @@ def mine_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", longes
         if length < longest:
             filters.append(_Frequent(shorter))
 
+    drop_stages(relation)
+
     # A phrase this frequent inside a much longer one is so inside each one between them, too.
     around = [p.select(F.explode(F.array_distinct(F.array("head", "tail"))).alias("code"), F.col("n").alias("around")) for p in found[1:]]
     candidates = []
