@@ -115,3 +115,8 @@ def floor_to(ts: str | Column, step_s: int) -> Column:
     """Timestamp rounded down to a multiple of ``step_s`` epoch seconds."""
     step = step_s * MICROS
     return F.timestamp_micros(F.floor(micros(ts) / F.lit(step)).cast("long") * F.lit(step))
+
+
+def percent_as_fraction(x: str) -> Column:
+    """A lab value above 1 was entered as a percent: divide it by 100, once."""
+    return F.when(F.col(x) > 1, F.col(x) / 100).otherwise(F.col(x))

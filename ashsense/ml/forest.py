@@ -1,91 +1,122 @@
-"""Tree ensembles per asset with Spark ML.
+"""Regression forests for a whole fleet, grown level by level.
 
-Spark ML fits one model per DataFrame, so per-asset models are fitted in a
-loop over the asset ids (a fleet list, checked against a bound); each fit
-is itself a distributed job over that asset's rows, and only the fitted
-summaries - a few numbers per feature - come back to the driver.
+All trees of all assets grow at once.  Features are put into quantile bins per
+asset first.  A level of every tree then takes one grouped aggregate, keyed by
+asset, tree, node, feature and bin: the label sums in it give the best split of
+every node.  So the number of jobs depends on the depth alone, not on the
+number of assets or trees, and no task needs all rows of an asset.
+
+Bootstrap weights come from a hash of the row and the tree, so a repeated or
+retried run grows the same trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most assets fitted one by one; a larger fleet needs partitioned model training.
-MAX_ASSETS = 10_000
-
-
-def asset_ids(df: DataFrame, key: str = "asset_id") -> list:
-    ids = [r[0] for r in df.select(key).distinct().limit(MAX_ASSETS + 1).collect()]
-    if len(ids) > MAX_ASSETS:
-        raise ValueError(f"more than {MAX_ASSETS} assets; fit per asset group instead")
-    return sorted(ids)
-
-
-def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="skip").transform(df)
-
-
-def forest(trees: int = 100, depth: int = 12, seed: int = 42, label: str = "lab_yield", kind: str = "forest"):
-    """A regression forest (every feature considered at each split) or gradient-boosted trees."""
-    if kind == "gbt":
-        return GBTRegressor(featuresCol="_features", labelCol=label, maxIter=trees, maxDepth=depth, seed=seed)
-    return RandomForestRegressor(
-        featuresCol="_features", labelCol=label, numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="all"
-    )
-
-
-def importances(rows: DataFrame, features: Sequence[str], label: str = "lab_yield", trees: int = 100, seed: int = 42, key: str = "asset_id") -> list[tuple]:
-    """(asset, feature, importance) per asset; importances sum to 1, or are all 0 when no tree splits."""
-    out = []
-    data = assemble(rows, features)
-    for a in asset_ids(rows, key):
-        part = data.where(F.col(key) == a)
-        model = forest(trees, seed=seed, label=label).fit(part)
-        imp = model.featureImportances.toArray()
-        total = float(imp.sum())
-        for f, v in zip(features, imp):
-            out.append((a, f, float(v) / total if total > 0 else 0.0))
-    return out
-
-
-def tune_trees(
-    train: DataFrame,
-    test: DataFrame,
-    features: Sequence[str],
-    label: str,
-    grid: Sequence[tuple[int, int]] = ((20, 3), (20, 5), (50, 3), (50, 5)),
-    kind: str = "forest",
-    seed: int = 42,
-    key: str = "asset_id",
-) -> DataFrame:
-    """Holdout scores of each (trees, depth) candidate per asset: fit on ``train``, score ``test``.
-
-    Returns one row per asset and candidate with the test row count,
-    R-squared (NULL when the test labels are constant) and RMSE.
+from ..session import cut_lineage, drop_stages
+
+#: Quantile bins per feature.
+BINS = 16
+DEPTH = 6
+#: Least weight of training rows on either side of a split.
+LEAST = 2
+#: Chances that a Poisson draw with mean 1 is at most 0, 1, 2, ...
+_POISSON = (0.36788, 0.73576, 0.9197, 0.98101, 0.99634, 0.99941, 0.99992)
+
+
+def _binned(rows: DataFrame, features: Sequence[str], label: str, key: str, order: Sequence[str]) -> DataFrame:
+    """Rows with their features' bins, a hash, and the label less the asset's mean; ``held_out`` rows don't shape either."""
+    rows = rows.na.drop(subset=[key, label, *features])
+    quantiles = [i / BINS for i in range(1, BINS)]
+    edges = rows.where("not held_out").groupBy(key).agg(F.avg(label).alias("mean"), F.array(*[F.percentile_approx(f, quantiles, 1000) for f in features]).alias("edges"))
+    below = lambda feature: lambda edge: edge < F.col(feature)
+    own = [F.size(F.filter(F.array_distinct(F.col("edges")[i]), below(f))).cast("tinyint") for i, f in enumerate(features)]
+    return rows.join(edges, key).select(key, "held_out", (F.col(label) - F.col("mean")).alias("y"), F.array(*own).alias("bins"), F.xxhash64(*order, *features).alias("hash"))
+
+
+def _planted(rows: DataFrame, trees: int, seed: int) -> DataFrame:
+    """Each row in the root of each tree, with its bootstrap weight (0 if held out)."""
+    draw = F.pmod(F.xxhash64("hash", "tree", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
+    weight = reduce(lambda total, chance: total + (draw >= chance).cast("int"), _POISSON, F.lit(0))
+    planted = rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).withColumn("node", F.lit(1))
+    return planted.withColumn("w", F.when(F.col("held_out"), 0).otherwise(weight)).where("w > 0 or held_out")
+
+
+def _splits(state: DataFrame, key: str) -> DataFrame:
+    """The best split of each node, if one helps: feature (by position), last bin of the left side, and gain."""
+    node = [key, "tree", "node"]
+    cells = state.where("w > 0").select(*node, "w", "y", F.posexplode("bins").alias("feature", "bin"))
+    cells = cells.groupBy(*node, "feature", "bin").agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("s"))
+    # One row per bin of a feature in a node: small windows.
+    whole = Window.partitionBy(*node, "feature")
+    left = whole.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.select(*node, "feature", "bin", *[F.sum(c).over(w).alias(f"{c}_{name}") for c in ("n", "s") for name, w in (("left", left), ("all", whole))])
+    n, s = F.col("n_all") - F.col("n_left"), F.col("s_all") - F.col("s_left")
+    sides = cells.where((F.col("n_left") >= LEAST) & (n >= LEAST))
+    gain = F.col("s_left") ** 2 / F.col("n_left") + s**2 / n - F.col("s_all") ** 2 / F.col("n_all")
+    best = sides.groupBy(*node).agg(F.max(F.struct(gain.alias("gain"), (-F.col("feature")).alias("feature"), (-F.col("bin")).alias("bin"))).alias("best"))
+    return best.where("best.gain > 1e-12").select(*node, (-F.col("best.feature")).alias("feature"), (-F.col("best.bin")).alias("last"), "best.gain")
+
+
+def _grown(state: DataFrame, depth: int, key: str, keep: bool) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Per level: the splits and the rows in their new nodes; with ``keep``, also rows in nodes that don't split."""
+    for _ in range(depth):
+        splits = cut_lineage(_splits(state, key), "splits")
+        side = (F.element_at("bins", F.col("feature") + 1) > F.col("last")).cast("int")
+        moved = state.join(splits, [key, "tree", "node"], "left" if keep else "inner")
+        moved = moved.withColumn("node", F.when(F.col("feature").isNull(), F.col("node")).otherwise(F.col("node") * 2 + side)).select(*state.columns)
+        after = cut_lineage(moved, "nodes")
+        drop_stages(state)
+        state = after
+        yield splits, state
+
+
+def importances(rows: DataFrame, features: Sequence[str], label: str = "lab_yield", trees: int = 100, depth: int = DEPTH, seed: int = 42, key: str = "asset_id", order: Sequence[str] = ()) -> DataFrame:
+    """Per asset and feature, its share of the forest's reduction in squared error.
+
+    Shares are averaged over the trees that split at all and sum to 1; all are
+    0 if none does.  Rows with a null are left out of the fit, but their asset
+    stays.  ``order`` names further columns that tell rows with equal features
+    apart.
+    """
+    state = cut_lineage(_planted(_binned(rows.withColumn("held_out", F.lit(False)), features, label, key, order), trees, seed), "nodes")
+    gains = reduce(DataFrame.union, [splits.select(key, "tree", "feature", "gain") for splits, _ in _grown(state, depth, key, keep=False)])
+    shares = gains.groupBy(key, "tree", "feature").agg(F.sum("gain").alias("gain"))
+    shares = shares.withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy(key, "tree")))
+    total = shares.groupBy(key).agg(F.countDistinct("tree").alias("grown"))
+    shares = shares.groupBy(key, "feature").agg(F.sum("share").alias("share")).join(total, key).select(key, "feature", (F.col("share") / F.col("grown")).alias("importance"))
+    named = rows.select(key).distinct().select(key, F.posexplode(F.array(*[F.lit(f) for f in features])).alias("feature", "name"))
+    return named.join(shares, [key, "feature"], "left").select(key, F.col("name").alias("feature"), F.coalesce("importance", F.lit(0.0)).alias("importance"))
+
+
+def tune_trees(train: DataFrame, test: DataFrame, features: Sequence[str], label: str, trees: Sequence[int] = (20, 50), depths: Sequence[int] = (3, 5), seed: int = 42, key: str = "asset_id", order: Sequence[str] = ()) -> DataFrame:
+    """Scores on ``test`` of forests with each number of trees and each depth, grown on ``train``.
+
+    One forest serves all candidates: its first trees, cut at the given depth,
+    are the smaller forests.  Returns one row per asset and candidate with the
+    number of test rows, R-squared (null if the test labels are constant) and
+    RMSE.  Assets without usable rows in both parts have none.
     """
-    tr, te = assemble(train, features), assemble(test, features)
-    results = None
-    for a in asset_ids(train, key):
-        part_tr, part_te = tr.where(F.col(key) == a), te.where(F.col(key) == a)
-        for trees, depth in grid:
-            model = forest(trees, depth, seed, label, kind).fit(part_tr)
-            pred = model.transform(part_te)
-            y, yhat = F.col(label), F.col("prediction")
-            s = pred.agg(
-                F.count(F.lit(1)).alias("m"), F.sum((y - yhat) * (y - yhat)).alias("_sse"), (F.var_pop(y) * F.count(F.lit(1))).alias("_sst")
-            ).select(
-                F.lit(a).cast("long").alias(key),
-                F.lit(kind).alias("model"),
-                F.lit(trees).alias("trees"),
-                F.lit(depth).alias("depth"),
-                "m",
-                F.when(F.col("_sst") != 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"),
-                F.sqrt(F.col("_sse") / F.col("m")).alias("rmse"),
-            )
-            results = s if results is None else results.unionByName(s)
-    return results
+    both = train.withColumn("held_out", F.lit(False)).unionByName(test.withColumn("held_out", F.lit(True)))
+    rows = cut_lineage(_binned(both, features, label, key, order).withColumn("id", F.monotonically_increasing_id()), "binned")
+    state = cut_lineage(_planted(rows, max(trees), seed), "nodes")
+    results = []
+    for level, (splits, state) in enumerate(_grown(state, max(depths), key, keep=True), 1):
+        drop_stages(splits)
+        if level not in depths:
+            continue
+        node = [key, "tree", "node"]
+        values = state.where("w > 0").groupBy(*node).agg((F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("value"))
+        reached = state.where("held_out").join(values, node)
+        guesses = reached.groupBy(key, "id", "y").agg(*[F.avg(F.when(F.col("tree") <= n, F.col("value"))).alias(f"of_{n}") for n in trees])
+        error = lambda n: F.col("y") - F.col(f"of_{n}")
+        sums = guesses.groupBy(key).agg(F.count("*").alias("m"), (F.var_pop("y") * F.count("*")).alias("spread"), *[F.sum(error(n) ** 2).alias(f"of_{n}") for n in trees])
+        candidates = F.explode(F.array(*[F.struct(F.lit(n).alias("trees"), F.col(f"of_{n}").alias("sse")) for n in trees])).alias("c")
+        scored = sums.select(key, "m", "spread", candidates).select(key, F.lit("forest").alias("model"), "c.trees", F.lit(level).alias("depth"), "m", F.when(F.col("spread") > 0, 1 - F.col("c.sse") / F.col("spread")).alias("r2"), F.sqrt(F.col("c.sse") / F.col("m")).alias("rmse"))
+        results.append(cut_lineage(scored, "tree-scores"))
+    return reduce(DataFrame.union, results)

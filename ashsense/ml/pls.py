@@ -38,11 +38,18 @@ MODEL_SCHEMA = T.StructType(
 
 
 def moments(df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """Per group: n, feature and target means, and centred cross-products (two passes, for accuracy)."""
+    """Per group: n, feature and target means, and centred cross-products (two passes, for accuracy).
+
+    ``constant`` marks features with one value: their sums of products are
+    rounding errors, not variation.
+    """
     keys = list(keys)
     p = len(features)
     means = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(target).alias("y_mean"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)]
+        F.count(F.lit(1)).alias("n"),
+        F.avg(target).alias("y_mean"),
+        *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
+        F.array(*[F.min(f) == F.max(f) for f in features]).alias("constant"),
     )
     d = df.join(means, on=keys, how="inner")
     cx = [F.col(f) - F.col(f"m{i}") for i, f in enumerate(features)]
@@ -61,6 +68,8 @@ def matrices(row: pd.Series, p: int, scale_features: bool = True) -> tuple[int,
         for j in range(i, p):
             xx[i, j] = xx[j, i] = row[f"xx{i}_{j}"]
     xy = np.array([row[f"xy{i}"] for i in range(p)], dtype=float)
+    constant = np.array([bool(c) for c in row["constant"]])
+    xx[constant] = xx[:, constant] = xy[constant] = 0.0
     mean = np.array([row[f"m{i}"] for i in range(p)], dtype=float)
     with np.errstate(invalid="ignore", divide="ignore"):
         std = np.sqrt(np.diag(xx) / (n - 1)) if n > 1 else np.full(p, np.nan)
@@ -99,30 +108,9 @@ def pls1_path(zz: np.ndarray, zy: np.ndarray, k: int) -> list[np.ndarray]:
 
 def pls1(zz: np.ndarray, zy: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients on standardised features and the first weight vector, from Z'Z and Z'y."""
-    p = len(zy)
-    xty = zy.copy()
-    norm0 = np.linalg.norm(xty)
-    w_first = xty / norm0 if norm0 > 0 else np.full(p, np.nan)
-    rs, ps, qs = [], [], []
-    for _ in range(min(k, p)):
-        norm = np.linalg.norm(xty)
-        if norm0 == 0 or norm <= 1e-12 * norm0:
-            break
-        w = xty / norm
-        r = w.copy()
-        for rj, pj in zip(rs, ps):
-            r = r - (pj @ w) * rj
-        tt = r @ zz @ r
-        if tt <= 0:
-            break
-        pa = zz @ r / tt
-        qa = (r @ xty) / tt
-        xty = xty - pa * qa * tt
-        rs.append(r)
-        ps.append(pa)
-        qs.append(qa)
-    b = np.column_stack(rs) @ np.array(qs) if rs else np.zeros(p)
-    return b, w_first
+    norm = np.linalg.norm(zy)
+    path = pls1_path(zz, zy, k)
+    return path[-1] if path else np.zeros(len(zy)), zy / norm if norm > 0 else np.full(len(zy), np.nan)
 
 
 def fit(mom: DataFrame, keys: Sequence[str], features: Sequence[str], components: int) -> DataFrame:

@@ -15,10 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import percent_as_fraction
 from ..ml import pls
 from . import models
 from . import telemetry as T
-from .reports import percent_as_fraction, utc_day
+from .reports import utc_day
 
 
 def _day_moments(rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import percent_as_fraction
 from ..ml import pls
 from ..operators import scan
 from ..session import new_output_dir
@@ -195,9 +196,8 @@ def rf_importance_job(spark: SparkSession, folder: str) -> DataFrame:
 
     from ..ml import forest
 
-    rows = training_rows(_clean(spark, folder)).select("asset_id", TARGET, *FEATURES)
-    found = forest.importances(rows, list(FEATURES))
-    d = spark.createDataFrame(found, "asset_id bigint, feature string, importance double")
+    rows = training_rows(_clean(spark, folder)).select("asset_id", "ts", percent_as_fraction(TARGET).alias(TARGET), *FEATURES)
+    d = forest.importances(rows, FEATURES, TARGET, order=["ts"])
     # seventeen rows per asset: a small per-asset ranking
     w = Window.partitionBy("asset_id").orderBy(F.col("importance").desc(), F.col("feature"))
     return d.withColumn("rank", F.row_number().over(w).cast("int"))

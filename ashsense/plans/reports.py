@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import MICROS, micros
+from ..functions.columns import MICROS, micros, percent_as_fraction
 from ..operators import scan
 from ..session import stage
 from ..sources.tables import read_table
@@ -21,11 +21,6 @@ TIE = 1e-9
 FRACTION_LABS = ("lab_yield", "lab_p_loi", "lab_c_loi", "lab_f_loi", "lab_pc_loi")
 
 
-def percent_as_fraction(x: str) -> F.Column:
-    """A lab value above 1 was entered as a percent: divide it by 100, once."""
-    return F.when(F.col(x) > 1, F.col(x) / 100).otherwise(F.col(x))
-
-
 def utc_day(ts: str) -> F.Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(micros(ts) / F.lit(86_400 * MICROS)).cast("int"))
