@@ -60,6 +60,16 @@ def moments(df: DataFrame, keys: Sequence[str], features: Sequence[str], target:
     return means.join(c, on=keys, how="inner")
 
 
+def moments_with_target(rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
+    """:func:`moments`, with the target's own sum of squares and the range of each column, the target last."""
+    spread = rows.groupBy(*by).agg(
+        (F.var_pop(target) * F.count("*")).alias("yy"),
+        F.array(*[F.min(c) for c in (*features, target)]).alias("low"),
+        F.array(*[F.max(c) for c in (*features, target)]).alias("high"),
+    )
+    return moments(rows, by, features, target).join(spread, list(by))
+
+
 def matrices(row: pd.Series, p: int, scale_features: bool = True) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Count, cross-products of (scaled) features and with the target, means and scales from a row of moments."""
     n = int(row["n"])

@@ -22,16 +22,6 @@ from . import telemetry as T
 from .reports import utc_day
 
 
-def _day_moments(rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """Per asset and day: moments of the sensors and the target, and their ranges, the target last."""
-    spread = rows.groupBy(*by).agg(
-        (F.var_pop(target) * F.count("*")).alias("yy"),
-        F.array(*[F.min(c) for c in (*features, target)]).alias("low"),
-        F.array(*[F.max(c) for c in (*features, target)]).alias("high"),
-    )
-    return pls.moments(rows, by, features, target).join(spread, list(by))
-
-
 def _slopes(n: int, cross: np.ndarray, varies: np.ndarray) -> np.ndarray | None:
     """Slopes per sensor of the one-component model, or None if there is no direction to fit."""
     p = len(cross) - 1
@@ -77,7 +67,7 @@ def nightly_backtest(rows: DataFrame, features: Sequence[str], target: str, key:
         return pd.DataFrame(out, columns=[key, "day", "n_train", "samples", "rmse", "bias"])
 
     dated = rows.select(key, utc_day("ts").alias("day"), target, *features)
-    return _day_moments(dated, (key, "day"), features, target).groupBy(key).applyInPandas(walk, f"{key} long, day date, n_train long, samples long, rmse double, bias double")
+    return pls.moments_with_target(dated, (key, "day"), features, target).groupBy(key).applyInPandas(walk, f"{key} long, day date, n_train long, samples long, rmse double, bias double")
 
 
 def nightly_retrain_backtest_job(spark: SparkSession, folder: str) -> DataFrame:

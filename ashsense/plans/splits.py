@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..ml.crossfold import part_of
 from ..operators import scan
 from . import alignment
 from . import series as S
@@ -31,11 +32,7 @@ def split_chronological_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def kfold(positioned: DataFrame, k: int = 5) -> DataFrame:
     """Contiguous folds 1..k of positions 0..n-1: the first n mod k folds hold one row more."""
-    q = F.floor(F.col("n") / k)
-    r = F.col("n") % k
-    big = r * (q + 1)
-    fold = F.when(F.col("pos") < big, F.floor(F.col("pos") / (q + 1))).otherwise(r + F.floor((F.col("pos") - big) / q)) + 1
-    return positioned.where(F.col("n") >= k).select("asset_id", "ts", "pos", fold.cast("int").alias("fold"))
+    return positioned.where(F.col("n") >= k).select("asset_id", "ts", "pos", part_of(F.col("pos"), F.col("n"), k).alias("fold"))
 
 
 def kfold_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,16 +53,20 @@ def time_series_folds_job(spark: SparkSession, folder: str) -> DataFrame:
     return time_series_folds(split_chronological_job(spark, folder))
 
 
+def shuffled_position(rows: DataFrame, seed: int, name: str = "_r") -> DataFrame:
+    """Each row's place in its asset's rows after a seeded shuffle; ``asset_id`` and ``ts`` identify a row."""
+    d = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col("asset_id"), F.col("ts")))
+    # buckets of the hash range keep each scan task bounded for any asset size
+    o = scan.Ordering(KEYS, ("_h", "ts"), F.floor(F.col("_h") / F.lit(float(2**48))).cast("long"))
+    return scan.add_position(d, o, name).drop("_h")
+
+
 def split_random(positioned: DataFrame, test_size: float = 0.33, seed: int = 7) -> DataFrame:
     """Exactly ceil(test_size * n) 'test' rows per asset, chosen by a seeded hash of the row's key.
 
     The choice depends only on the seed and the rows' keys, not on partitioning.
     """
-    h = F.xxhash64(F.lit(seed), F.col("asset_id"), F.col("ts"))
-    d = positioned.select("asset_id", "ts", "n", h.alias("_h"))
-    # buckets of the hash range keep each scan task bounded for any asset size
-    o = scan.Ordering(KEYS, ("_h", "ts"), F.floor(F.col("_h") / F.lit(float(2**48))).cast("long"))
-    d = scan.add_position(d, o, "_r")
+    d = shuffled_position(positioned.select("asset_id", "ts", "n"), seed)
     n_test = F.ceil(F.lit(test_size) * F.col("n").cast("double"))
     return d.select("asset_id", "ts", F.when(F.col("_r") < n_test, "test").otherwise("train").alias("part"))
 

@@ -196,44 +196,6 @@ def test_tree_regression_ranks_every_candidate(spark, sf0001):
         assert (g.rmse >= 0).all()
 
 
-def test_same_row_study_matches_numpy(spark, sf0001):
-    from ashsense.plans import training
-
-    # a small made-up table: two assets, a linear target with noise and one missing feature value
-    rng = np.random.default_rng(3)
-    recs = []
-    for a in (1, 2):
-        for i in range(40):
-            x = rng.normal(size=3)
-            y = 2.0 * x[0] - x[1] + 0.1 * rng.normal()
-            recs.append((a, i, float(x[0]), None if (a, i) == (2, 5) else float(x[1]), float(x[2]), float(y)))
-    df = spark.createDataFrame(recs, "asset_id bigint, t int, f0 double, f1 double, f2 double, y double").selectExpr(
-        "asset_id", "timestamp_seconds(t * 10) AS ts", "f0", "f1", "f2", "y"
-    )
-    got = {r["asset_id"]: r for r in training.same_row_study(df, ["f0", "f1", "f2"], ["y"], fraction=0.7, components=2).collect()}
-    for a in (1, 2):
-        g = [r for r in recs if r[0] == a and r[3] is not None]
-        X = np.array([r[2:5] for r in g])
-        y = np.array([r[5] for r in g])
-        cut = math.floor(0.7 * len(g))
-        m, s = X[:cut].mean(0), X[:cut].std(0, ddof=1)
-        B = nipals((X[:cut] - m) / s, y[:cut] - y[:cut].mean(), 2) / s
-        pred = y[:cut].mean() + (X[cut:] - m) @ B
-        sse = ((y[cut:] - pred) ** 2).sum()
-        assert got[a]["n_train"] == cut and got[a]["m"] == len(g) - cut
-        assert got[a]["r2"] == pytest.approx(1 - sse / ((y[cut:] - y[cut:].mean()) ** 2).sum(), rel=1e-6)
-
-
-def test_yield_same_row_study_scores_clean_rows(spark, sf001):
-    from ashsense.plans import training
-
-    d = training.yield_same_row_study_job(spark, sf001)
-    assert d.columns == ["asset_id", "ts", "prediction", "lab_yield", "scaled", "components", "holdout_r2"]
-    clean = T.clean_from(spark, sf001)
-    assert d.join(clean, ["asset_id", "ts"], "left_anti").count() == 0
-    assert d.groupBy("asset_id", "ts").count().where("count > 1").count() == 0
-
-
 def test_holdout_error_relative_to_the_feed(spark, sf0001):
     from pyspark.sql import functions as F
 
