@@ -129,18 +129,18 @@ class _Frequent:
 
     def __init__(self, phrases: DataFrame):
         n = phrases.count()
-        self.bits = min(_FILTER_BITS, max(16, (n * 16).bit_length()))
+        self.bits = min(_FILTER_BITS, max(20, (n * 16).bit_length()))
         cell = F.col("code").bitwiseAND(F.lit((1 << self.bits) - 1))
-        # Each row of the result is 4 KB of the bitmap.
-        block, byte = F.shiftright(cell, 15), F.col("cell").bitwiseAND(F.lit((1 << 15) - 1))
+        # Each row of the result is 128 KB of the bitmap.
+        block, byte = F.shiftright(cell, 20), F.col("cell").bitwiseAND(F.lit((1 << 20) - 1))
         cells = phrases.select(block.alias("block"), cell.alias("cell")).select("block", byte.cast("int").alias("cell"))
 
         def pack(key: tuple, table: pa.Table) -> pa.Table:
-            marks = np.zeros(1 << 15, dtype=bool)
+            marks = np.zeros(1 << 20, dtype=bool)
             marks[table["cell"].to_numpy()] = True
             return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "marks": pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())})
 
-        table = np.zeros((max(1, 1 << self.bits >> 15), 1 << 12), dtype=np.uint8)
+        table = np.zeros((1 << self.bits >> 20, 1 << 17), dtype=np.uint8)
         for row in cells.groupBy("block").applyInArrow(pack, "block long, marks binary").toLocalIterator():
             table[row.block] = np.frombuffer(row.marks, np.uint8)
         self.table = phrases.sparkSession.sparkContext.broadcast(table.reshape(-1))
