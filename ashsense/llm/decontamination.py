@@ -110,6 +110,10 @@ def _passes(benchmark: DataFrame, pass_chars: int) -> Iterator[list[tuple[int, s
         yield [tuple(r) for r in rows.where(F.pmod(F.xxhash64("text"), F.lit(n)) == part).collect()]
 
 
+#: Columns that :func:`find_benchmark` adds.
+ADDED = ("n_words", "hits", "items", "n_hit", "contaminated")
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW, one_in: int = ONE_IN, pass_chars: int = PASS_CHARS) -> DataFrame:
     """``docs`` with ``n_words``, ``hits``, ``items``, ``n_hit`` and ``contaminated``, which replace columns of these names.
 
@@ -120,8 +124,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
     ignored.
     """
     sc = docs.sparkSession.sparkContext
-    added = ("n_words", "hits", "items", "n_hit", "contaminated")
-    rows = docs.drop(*added)
+    rows = docs.drop(*ADDED)
     done = rows.withColumns({"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<struct<first:long,last:long>>"), "items": F.array().cast("array<long>")})
     for part in _passes(benchmark, pass_chars):
         done = _one_pass(done, sc.broadcast(compile_patterns(part, window)), text)
@@ -156,9 +159,15 @@ def _one_pass(docs: DataFrame, patterns, text: str) -> DataFrame:
     return docs.mapInArrow(search, docs.schema)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the contaminated ones, with the columns that it came with."""
-    return find_benchmark(docs, benchmark, **options).where(~F.col("contaminated")).select(*[F.col(f"`{c}`") for c in docs.columns])
+def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
+    """``docs`` without the contaminated ones.
+
+    All columns keep their values, also those named like the ones that
+    :func:`find_benchmark` adds.
+    """
+    aside = {c: f"__own_{c}" if c in ADDED else c for c in docs.columns}
+    found = find_benchmark(docs.withColumnsRenamed(aside), benchmark, text=aside[text], **options)
+    return found.where(~F.col("contaminated")).select(*[F.col(f"`{own}`").alias(c) for c, own in aside.items()])
 
 
 def benchmark_hits_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,9 +94,14 @@ def rates(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataF
 
 
 def draw(docs: DataFrame, found: DataFrame, topic: Column | None = None, id_col: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
-    """``docs`` with their cell, ``__weight``, ``__rate`` and ``__copies``; the same id gets the same draw each time."""
+    """``docs`` with their cell, ``__weight``, ``__rate`` and ``__copies``.
+
+    A row's draw depends on its id and text alone, so it is the same each time.
+    Rows without an id draw by their text, and rows that repeat both share a
+    draw.
+    """
     found = found.select(*[F.col(c).alias(f"__{c}") for c in found.columns])
-    share = F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`")), F.lit(1 << 40)) / float(1 << 40)
+    share = F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col(f"`{text}`")), F.lit(1 << 40)) / float(1 << 40)
     whole = F.floor("__rate")
     copies = (whole + (share < F.col("__rate") - whole).cast("int")).cast("int")
     return _cell(docs, topic, text).join(found, [f"__{m}" for m in MARGINS]).withColumn("__copies", copies)

@@ -202,7 +202,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
                 yield _frame(rows, columns)
 
     files = spark.read.schema(_MANIFEST).parquet(f"{uri}/manifest").select("name")
-    return files.repartition("name").mapInPandas(read, _RECORD)
+    # With a stated number of partitions, Spark doesn't merge the short list of names into one task.
+    return files.repartitionByRange(max(files.count(), 1), "name").mapInPandas(read, _RECORD)
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:

@@ -24,7 +24,9 @@ def test_warc_round_trip(spark, tmp_path):
     for m in manifest:
         assert hashlib.sha256((tmp_path / "out" / m.name).read_bytes()).hexdigest() == m.sha256
     assert not list((tmp_path / "out").glob("_temporary-*"))
-    got = {r.page_id: r for r in warc.read_warc(spark, str(tmp_path / "out")).collect()}
+    read = warc.read_warc(spark, str(tmp_path / "out"))
+    assert read.rdd.getNumPartitions() == len(manifest)
+    got = {r.page_id: r for r in read.collect()}
     assert {i: r.refers_to for i, r in got.items()} == {5: 2, 2: None, 9: 2, 3: None, 4: 3, 7: None, 8: None, None: None}
     for i, _, html in rows:
         assert got[i].payload_bytes == len((html or "").encode())
@@ -64,6 +66,16 @@ def test_benchmark_search(spark, pass_chars):
     assert clean.columns == docs.columns and clean.count() == sum(not r.contaminated for r in found.values())
 
 
+def test_decontamination_leaves_columns_of_the_same_names_alone(spark):
+    rows = [(1, "clean text", "mine", 7, True), (2, "a b c d", "gone", 8, False), (None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, items string, n_words int, contaminated boolean")
+    benchmark = spark.createDataFrame([(1, "A, b, c!")], "item_id long, text string")
+    kept = decontamination.decontaminate(docs, benchmark)
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {rows[0], rows[2]}
+    assert decontamination.decontaminate(docs.limit(0), benchmark).count() == 0
+    assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == 3
+
+
 def test_shards_get_equal_shares_and_move_little(spark):
     names = [f"s{i}" for i in range(10)]
     table, fewer = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
@@ -99,6 +111,12 @@ def test_mixed_sample_keeps_its_budget(spark):
     assert mixing.sample_mix(docs.limit(0)).count() == 0
 
 
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {i} " + "word " * 10, "s", "en") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    assert mixing.sample_mix(docs).count() / len(rows) == pytest.approx(mixing.BUDGET, abs=0.05)
+
+
 def test_small_source_reaches_its_target(spark):
     rows = [(i, "word " * 10, "small" if i % 100 == 0 else "big", "en") for i in range(8000)]
     kept = mixing.sample_mix(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"))

@@ -131,6 +131,18 @@ def test_repeated_line_goes_between_different_neighbours(spark):
     assert cleaned == {0: texts[0], 1: "c\nd", 2: "e\n\nf", 3: "g\n\nh", 4: ""}
 
 
+def test_lines_of_texts_that_share_an_id_or_have_none(spark):
+    rows = [(1, "a\nnotice"), (1, "notice\nb\nnotice"), (None, "notice\nc"), (None, "d\nnotice"), (-1, "e"), (-1, None), (2, "f\nnotice"), (2, "f\nnotice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    report = lines.line_report(docs).collect()
+    assert len(report) == len(rows) and all(r.n_dropped == len(r.dropped) for r in report)
+    cleaned = sorted((str(r.doc_id), str(r.text)) for r in lines.drop_repeated_lines(docs).collect())
+    # One of the two texts without an id keeps the notice; which one depends on their digests.
+    kept = [t for i, t in cleaned if t and "notice" in t]
+    assert len(kept) == 1 and ("None", kept[0]) in cleaned
+    assert sorted(t.replace("\nnotice", "").replace("notice\n", "") for _, t in cleaned) == sorted(["a", "b", "c", "d", "e", "None", "f", "f"])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact.exact_duplicates(none).count() == 0
