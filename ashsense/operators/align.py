@@ -77,7 +77,7 @@ def spec_aggregates(spec: Sequence[Mapping], source: Mapping[str, str] | None =
     """One conditional aggregate per spec line: its aggregate of its sensor over its look-back window.
 
     ``spec`` lines carry ``feature``, ``name``, ``agg`` and ``window`` (10 s
-    steps).  ``source`` maps a sensor name to the column holding it.
+    steps).  ``source`` maps a feature to the column holding its sensor's values.
     """
     out = []
     seen = set()
@@ -89,7 +89,7 @@ def spec_aggregates(spec: Sequence[Mapping], source: Mapping[str, str] | None =
         fn = AGGREGATES.get(line["agg"])
         if fn is None:
             raise ValueError(f"unknown aggregate {line['agg']!r} in {feat!r}")
-        column = (source or {}).get(line["name"], line["name"])
+        column = (source or {}).get(feat, line["name"])
         window_s = 10 * int(line["window"])
         out.append(fn(F.when(F.col(countdown) <= F.lit(float(window_s)), F.col(column))).alias(feat))
     return out

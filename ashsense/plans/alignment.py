@@ -115,11 +115,11 @@ def lag_features(
     return d.drop("_rp")
 
 
-def spec_lags(spec: Sequence[Mapping], const_lag: int | None = None) -> dict[str, int]:
+def spec_lags(spec: Sequence[Mapping]) -> dict[str, int]:
     """Sensor name to lag rows, the first spec line of a sensor winning."""
     out: dict[str, int] = {}
     for line in spec:
-        out.setdefault(line["name"], int(line["lag"]) if const_lag is None else const_lag)
+        out.setdefault(line["name"], int(line["lag"]))
     return out
 
 
@@ -142,8 +142,8 @@ def build_training_set(
     """One training row per sample period from lagged, window-aggregated spec features.
 
     Rows are projected to the spec sensors and the target first, aligned
-    with their next sample, numbered into periods, and each sensor is
-    delayed by its spec lag within the session.  Rows with a missing
+    with their next sample, numbered into periods, and each feature's sensor is
+    delayed by that feature's lag within the session.  Rows with a missing
     delayed value are dropped; each spec feature becomes its aggregate over
     the period's rows within its window; each period keeps its earliest
     row, and rows with any missing value are dropped.
@@ -152,15 +152,19 @@ def build_training_set(
     if const_window is not None:
         for s in lines:
             s["window"] = const_window
-    lags = spec_lags(lines, const_lag)
-    features = _unique([s["feature"] for s in lines])
-    base = clean.select(*keys, "session_id", "ts", *lags, target)
+    delayed: dict[str, tuple[str, int]] = {}
+    for s in lines:
+        delayed.setdefault(s["feature"], (s["name"], int(s["lag"]) if const_lag is None else const_lag))
+    features = list(delayed)
+    # one column per sensor and lag, however many features use it
+    columns = {(name, lag): f"{name}_lag{lag}" for name, lag in delayed.values()}
+    base = clean.select(*keys, "session_id", "ts", *_unique([name for name, _ in delayed.values()]), target)
     d = align.next_sample(base, target, keys=(*keys, "session_id"))
     d = align.number_periods(d, keys)
-    d = lag_features(d, lags, suffix="_lag", keys=(*keys, "session_id"))
-    lagged = [f"{n}_lag" for n in lags]
-    d = d.na.drop(subset=lagged)
-    aggs = align.spec_aggregates(lines, source={n: f"{n}_lag" for n in lags})
+    d = ordered.run_position(d, (*keys, "session_id"), "ts", "_rp")
+    d = ordered.shift_rows(d, (*keys, "session_id"), "_rp", {column: shift for shift, column in columns.items()})
+    d = d.na.drop(subset=list(columns.values()))
+    aggs = align.spec_aggregates(lines, source={f: columns[shift] for f, shift in delayed.items()})
     first = F.min_by(F.struct("ts", "sample_ts", "countdown", "session_id", F.col("label").alias(target)), F.col("ts")).alias("_first")
     per = d.groupBy(*keys, "period_no").agg(first, *aggs)
     out = per.select(*keys, "period_no", "_first.*", *features)

@@ -53,8 +53,8 @@ def repair_labels(telemetry: DataFrame, labs: Sequence[str] = FRACTION_LABS) ->
 
 
 def repaired_labels_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Repaired labels for training (a stage table)."""
-    return stage(spark, "repaired-labels", T.table_inputs(folder), lambda: repair_labels(T.telemetry_from(spark, folder)))
+    """Repaired labels for training (a lasting table)."""
+    return stage(spark, "repaired-labels", T.table_inputs(folder), lambda: repair_labels(T.telemetry_from(spark, folder)), lasting=True)
 
 
 def label_repairs_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,8 +29,8 @@ RESOLVE_TAG_MAP_SQL = """WITH live AS (
 ), named AS (
   SELECT DISTINCT name, variable_name FROM tag_catalog WHERE property = 'pv' AND name IS NOT NULL
 ), pv AS (
-  SELECT variable_name, arg_min(name, (claims, name)) AS name
-  FROM named JOIN (SELECT name, count(*) AS claims FROM named GROUP BY name) USING (name)
+  SELECT variable_name, arg_min(name, (shared, name)) AS name
+  FROM named JOIN (SELECT name, count(DISTINCT variable_name) > 1 AS shared FROM tag_catalog GROUP BY name) USING (name)
   GROUP BY variable_name
 )
 SELECT live.historian_tag, nullif(live.opc_tag, '') AS opc_tag, pv.name

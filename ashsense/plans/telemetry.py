@@ -77,12 +77,13 @@ def load_telemetry(
     corrections).  NaN becomes NULL.  The primary feeder falls back to the
     second feed tag.  Headers without a catalog name are reported.
     """
-    names = metadata.header_names(tag_map, catalog)
     headers = [c for c in log.columns if c not in ("row_no", "asset_id", "ts")]
+    names = metadata.header_names(tag_map, catalog, headers)
     unmapped = [h for h in headers if h not in names]
     quarantine = log.where(F.col("ts").isNull())
     kept = [h for h in headers if h in names and names[h] not in drop]
-    timed = log.where(F.col("ts").isNotNull()).select("row_no", "asset_id", "ts", *kept)
+    spare = [fallback] if fallback in headers and fallback not in kept else []
+    timed = log.where(F.col("ts").isNotNull()).select("row_no", "asset_id", "ts", *kept, *spare)
     latest = ordered.dedup_keep_last(timed, ["asset_id", "ts"], ["row_no"])
     cols = []
     for h in kept:
@@ -232,24 +233,24 @@ def table_inputs(folder: str) -> tuple[str, ...]:
 
 
 def telemetry_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed telemetry of the tables in ``folder`` (a stage table)."""
-    return stage(spark, "telemetry", table_inputs(folder), lambda: load_tables(spark, folder).telemetry)
+    """Typed telemetry of the tables in ``folder`` (a lasting table)."""
+    return stage(spark, "telemetry", table_inputs(folder), lambda: load_tables(spark, folder).telemetry, lasting=True)
 
 
 def quarantined_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines without a readable time, as exported (a stage table)."""
-    return stage(spark, "telemetry-quarantine", table_inputs(folder), lambda: load_tables(spark, folder).quarantine)
+    """Export lines without a readable time, as exported (a lasting table)."""
+    return stage(spark, "telemetry-quarantine", table_inputs(folder), lambda: load_tables(spark, folder).quarantine, lasting=True)
 
 
 def unmapped_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Headers of the export or the tag map that supply no column (a stage table with the column ``header``)."""
+    """Headers of the export or the tag map that supply no column (a lasting table with the column ``header``)."""
 
     def build():
         mapped = metadata.resolve_tag_map(read_table(spark, folder, "tag_map"), read_table(spark, folder, "tag_catalog"))
         exported = spark.createDataFrame([(h,) for h in load_tables(spark, folder).unmapped_headers], "header string")
         return mapped.where(F.col("name").isNull()).select(F.col("historian_tag").alias("header")).union(exported).distinct()
 
-    return stage(spark, "telemetry-unmapped", table_inputs(folder), build)
+    return stage(spark, "telemetry-unmapped", table_inputs(folder), build, lasting=True)
 
 
 def repaired_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,8 +269,8 @@ def kept_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean telemetry of the tables in ``folder`` (a stage table)."""
-    return stage(spark, "clean", table_inputs(folder), lambda: sessions_of(kept_from(spark, folder), repaired_from(spark, folder).columns))
+    """Clean telemetry of the tables in ``folder`` (a lasting table)."""
+    return stage(spark, "clean", table_inputs(folder), lambda: sessions_of(kept_from(spark, folder), repaired_from(spark, folder).columns), lasting=True)
 
 
 def load_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,13 +144,33 @@ def drop_stages(*stages: DataFrame) -> None:
                 _WRITTEN.discard(path.getName())
 
 
-def stage(spark: SparkSession, name: str, inputs: tuple[str, ...], build) -> DataFrame:
-    """The stage ``name`` built from ``inputs`` by ``build()``, written once per application."""
+def _lasting_dir(spark: SparkSession, name: str, inputs: tuple[str, ...]) -> str:
+    source = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark).rstrip('/')}/ashsense/tables/{name}-{source}"
+
+
+def lasting_table(spark: SparkSession, name: str, inputs: tuple[str, ...]) -> DataFrame | None:
+    """The latest complete table ``name`` that any application has written for ``inputs``, or None."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{_lasting_dir(spark, name, tuple(inputs))}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    paths = sorted(f.getPath().getParent().toString() for f in found or [])
+    return spark.read.parquet(paths[-1]) if paths else None
+
+
+def stage(spark: SparkSession, name: str, inputs: tuple[str, ...], build, lasting: bool = False) -> DataFrame:
+    """The stage ``name`` built from ``inputs`` by ``build()``, written once per application.
+
+    A ``lasting`` table stays when the application ends, for other jobs to read
+    with :func:`lasting_table`; each application that builds it adds a version.
+    """
     key = (spark.sparkContext.applicationId, name, _input_signature(spark, tuple(inputs)))
     path = _STAGES.get(key)
     if path is None or not _exists(spark, path):
-        path = new_output_dir(spark, name)
-        _delete_at_exit(spark, path)
+        if lasting:
+            path = f"{_lasting_dir(spark, name, tuple(inputs))}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        else:
+            path = new_output_dir(spark, name)
+            _delete_at_exit(spark, path)
         build().write.mode("error").parquet(path)
         _STAGES[key] = path
     return spark.read.parquet(path)

@@ -8,6 +8,8 @@ DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,24 +26,26 @@ def resolve_tag_map(tag_map: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each export header's live tag (the latest map line wins) and catalog name.
 
     An empty tag means the header is unmapped (NULL).  The name comes from
-    the catalog's process-value row with exactly that tag; where the catalog
-    lists one tag under several names, the name that no other tag uses wins,
-    then the alphabetically first.
+    the catalog's process-value row with exactly that tag.  Where the catalog
+    lists one tag under several names, names that no other tag has in any
+    catalog row come first, then alphabetical order decides.
     """
     live = tag_map.groupBy("historian_tag").agg(F.max_by("opc_tag", "line_no").alias("opc_tag"))
     live = live.withColumn("opc_tag", F.when(F.col("opc_tag") != "", F.col("opc_tag")))
     pv = catalog_pv_tags(catalog).where(F.col("name").isNotNull()).distinct()
-    # a tag listed under several names takes the one no other tag claims (then the least)
-    claims = pv.groupBy("name").agg(F.count(F.lit(1)).alias("_claims"))
-    pv = pv.join(claims, "name").groupBy("variable_name").agg(F.min_by("name", F.struct("_claims", "name")).alias("name"))
+    shared = catalog.groupBy("name").agg((F.count_distinct("variable_name") > 1).alias("_shared"))
+    pv = pv.join(shared, "name").groupBy("variable_name").agg(F.min_by("name", F.struct("_shared", "name")).alias("name"))
     return live.join(pv, live.opc_tag == pv.variable_name, "left").select(live.historian_tag, live.opc_tag, pv.name)
 
 
-def header_names(tag_map: DataFrame, catalog: DataFrame) -> dict[str, str]:
+def header_names(tag_map: DataFrame, catalog: DataFrame, exported: Sequence[str] | None = None) -> dict[str, str]:
     """Export header to catalog name, for headers that resolve to a name.
 
-    Of headers with one name, that on the latest map line supplies it.
+    Of headers with one name, that on the latest map line supplies it.  With
+    ``exported``, only those headers take part.
     """
+    if exported is not None:
+        tag_map = tag_map.where(F.col("historian_tag").isin(list(exported)))
     lines = tag_map.groupBy("historian_tag").agg(F.max("line_no").alias("line_no"))
     named = resolve_tag_map(tag_map, catalog).where(F.col("name").isNotNull()).join(lines, "historian_tag")
     rows = named.groupBy("name").agg(F.max_by("historian_tag", F.struct("line_no", "historian_tag")).alias("header")).collect()
