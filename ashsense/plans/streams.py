@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import new_output_dir
 from ..sources.tables import read_table, table_path
 from ..streaming import export as X
+from ..streaming import scoring
+from . import models
 from . import telemetry as T
 
 # Column order of the upserted telemetry table.
@@ -72,6 +74,34 @@ def upsert_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_telemetry(spark, X.single_file_glob(table_path(folder, "separator_log")), folder, new_output_dir(spark, "upsert"))
 
 
+def stream_scores(spark: SparkSession, source: str, folder: str, model_dir: str, base: str) -> DataFrame:
+    """Score export lines arriving under ``source`` with the saved one-component yield model.
+
+    Re-running with the same ``base`` resumes after the last scored batch, with
+    the sensors and sessions as they were then.  Live lines keep their own
+    cadence and short sessions stay, since both repairs need later lines.
+    """
+    tag_map, catalog = read_table(spark, folder, "tag_map"), read_table(spark, folder, "tag_catalog")
+    model = models.load_model(spark, model_dir)
+    handle = scoring.scoring_batch(
+        f"{base}/scores",
+        f"{base}/carried",
+        models.FEATURES,
+        lambda batch: T.load_telemetry(batch, tag_map, catalog).telemetry,
+        T.operating_condition(),
+        lambda rows: models.score_one_component(rows, model),
+    )
+    X.run_batches(X.export_stream(spark, source), f"{base}/checkpoint", handle)
+    return X.read_batches(spark, f"{base}/scores")
+
+
+def stream_score_soft_sensor_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted lab yield of every operating line of the export, scored as it streams in."""
+    base = new_output_dir(spark, "live-scores")
+    models.save_model(models.fit_one_component(models.training_rows(T.clean_from(spark, folder))), f"{base}/model")
+    return stream_scores(spark, X.single_file_glob(table_path(folder, "separator_log")), folder, f"{base}/model", base)
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) for the final sinks.
 
