@@ -32,6 +32,8 @@ TERMS, VOTERS = 4_000, 60
 #: A term must be this many times as frequent in toxic documents, and occur in this many of them.
 LIFT, LEAST = 6.0, 4
 PREFIXES = range(4, 10)
+#: Words whose terms a worker keeps at hand; about 30 MB.
+REMEMBERED = 50_000
 #: Share of given labels taken to be right.
 TRUST = 0.98
 
@@ -57,10 +59,11 @@ class _Reader:
     def _terms(self, word: str) -> tuple[str, ...]:
         found = self.seen.get(word)
         if found is None:
-            if len(self.seen) > 500_000:
+            if len(self.seen) >= REMEMBERED:
                 self.seen.clear()
             found = _of_word(word) if self.known is None else tuple(t for t in _of_word(word) if t in self.roots)
-            self.seen[word] = found
+            if len(word) <= 40:
+                self.seen[word] = found
         return found
 
     def read(self, text: str | None) -> set[str]:
