@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 
 import pytest
 
@@ -28,6 +29,18 @@ def test_matches_expected_sql(spark, name, table_set, request):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
+def test_pair_correlations_merge_the_moments_of_all_tasks(spark):
+    x, y = (lambda i: float(i * 37 % 101)), (lambda i: None if i % 3 == 0 else 1e6 + i * i % 59)
+    rows = [(i % 2 or None, x(i), y(i), 0.1) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, x double, y double, c double").repartition(7)
+    got = {row.g: row for row in stats.pair_correlations(df, ["g"], [("x", "y"), ("x", "c")]).collect()}
+    assert set(got) == {1, None}
+    for g, row in got.items():
+        both = [(x(i), y(i)) for i in range(600) if (i % 2 or None) == g and y(i) is not None]
+        assert row.n == [len(both), 300] and row.r[1] is None
+        assert math.isclose(row.r[0], statistics.correlation(*zip(*both)), rel_tol=1e-9)
+
+
 def test_exact_quantiles_on_a_large_group_use_the_bracket(spark):
     # 30 000 values in one group, more than the whole-ranking threshold, with repeats
     n = 30_000
