@@ -40,9 +40,8 @@ def next_sample(
     present; rows with none later in the run are dropped.  A backward fill,
     done as a reverse distributed scan.
     """
-    d = ordered.backward_fill(df, keys, {"_ns": F.when(F.col(target).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(target).alias("y")))}, ts)
-    d = d.where(F.col("_ns").isNotNull())
-    d = d.withColumn("sample_ts", F.col("_ns").getField("t")).withColumn(label, F.col("_ns").getField("y")).drop("_ns")
+    d = ordered.backward_fill(df, keys, {"sample_ts": F.when(F.col(target).isNotNull(), F.col(ts)), label: F.col(target)}, ts)
+    d = d.where(F.col("sample_ts").isNotNull())
     return d.withColumn("countdown", seconds_between(ts, "sample_ts"))
 
 
@@ -59,13 +58,12 @@ def number_periods(df: DataFrame, keys: Sequence[str] = ("asset_id",), ts: str =
 def number_samples(df: DataFrame, keys: Sequence[str] = ("asset_id",), ts: str = "ts", name: str = "period_sample") -> DataFrame:
     """1-based rank of each row's sample time among the asset's distinct sample times.
 
-    Sample rows (countdown 0) carry each distinct sample time exactly once,
-    so their positions give the rank; the rank is joined back by sample time.
+    Sample rows (countdown 0) carry each distinct sample time exactly once, so
+    a row's sample comes right after all samples before the row.
     """
-    samples = df.where(F.col(ts) == F.col("sample_ts")).select(*keys, F.col("sample_ts"))
-    ranked = ordered.add_position(samples, keys, "sample_ts", "_rank")
-    ranked = ranked.select(*keys, "sample_ts", (F.col("_rank") + 1).alias(name))
-    return df.join(ranked, on=[*keys, "sample_ts"], how="left")
+    taken = F.when(F.col(ts) == F.col("sample_ts"), 1).otherwise(0)
+    d = scan.running_sum(df, scan.by_time(tuple(keys), ts), {name: taken})
+    return d.withColumn(name, (F.col(name) + 1 - taken).cast("long"))
 
 
 def period_means(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ("asset_id",), period: str = "period_no") -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import align, ordered
+from ..operators import align, ordered, scan
 from ..session import stage
 from ..sources import metadata
 from ..sources.tables import read_table, table_path
@@ -41,7 +41,7 @@ def sample_periods(clean: DataFrame, target: str = TARGET) -> DataFrame:
 
 def periods_from(spark: SparkSession, folder: str, target: str = TARGET) -> DataFrame:
     """Aligned and numbered clean rows, with the clean columns (a stage table)."""
-    return stage(spark, f"periods-{target}", _inputs(folder), lambda: sample_periods(T.clean_from(spark, folder), target))
+    return stage(spark, f"periods-{target}", _inputs(folder), lambda: sample_periods(T.clean_hours(spark, folder), target).drop(scan.HOUR))
 
 
 def spec_from(spark: SparkSession, folder: str, target: str = TARGET) -> list[dict]:
@@ -51,7 +51,7 @@ def spec_from(spark: SparkSession, folder: str, target: str = TARGET) -> list[di
 
 def asof_next_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean row with its session's next lab yield sample and the seconds until it."""
-    d = align.next_sample(T.clean_from(spark, folder).select("asset_id", "session_id", "ts", TARGET), TARGET)
+    d = align.next_sample(T.clean_hours(spark, folder).select("asset_id", scan.HOUR, "session_id", "ts", TARGET), TARGET)
     return d.select("asset_id", "ts", "session_id", "sample_ts", "label", "countdown")
 
 
@@ -126,7 +126,7 @@ def spec_lags(spec: Sequence[Mapping]) -> dict[str, int]:
 def lag_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each spec sensor delayed by its spec lag within the session."""
     lags = spec_lags(spec_from(spark, folder))
-    c = T.clean_from(spark, folder).select("asset_id", "session_id", "ts", *lags)
+    c = T.clean_hours(spark, folder).select("asset_id", scan.HOUR, "session_id", "ts", *lags)
     d = lag_features(c, lags)
     return d.select("asset_id", "ts", "session_id", *[f"{n}_lag" for n in lags])
 
@@ -158,7 +158,8 @@ def build_training_set(
     features = list(delayed)
     # one column per sensor and lag, however many features use it
     columns = {(name, lag): f"{name}_lag{lag}" for name, lag in delayed.values()}
-    base = clean.select(*keys, "session_id", "ts", *_unique([name for name, _ in delayed.values()]), target)
+    hour = [c for c in clean.columns if c == scan.HOUR]
+    base = clean.select(*keys, *hour, "session_id", "ts", *_unique([name for name, _ in delayed.values()]), target)
     d = align.next_sample(base, target, keys=(*keys, "session_id"))
     d = align.number_periods(d, keys)
     d = ordered.run_position(d, (*keys, "session_id"), "ts", "_rp")
@@ -176,7 +177,7 @@ def training_set_from(spark: SparkSession, folder: str, target: str = TARGET) ->
 
     def build():
         spec = spec_from(spark, folder, target)
-        return build_training_set(T.clean_from(spark, folder), spec, target)
+        return build_training_set(T.clean_hours(spark, folder), spec, target)
 
     return stage(spark, f"training-{target}", _inputs(folder, spec=True), build)
 

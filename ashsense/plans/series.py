@@ -87,13 +87,13 @@ def zero_to_null_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_diff_job(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds since the asset's previous reading."""
-    t = T.telemetry_from(spark, folder).select("asset_id", "ts")
+    t = T.telemetry_hours(spark, folder).select("asset_id", scan.HOUR, "ts")
     return ordered.time_diff(t, ["asset_id"]).select("asset_id", "ts", "diff_s")
 
 
 def forward_fill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Key sensors carried forward: a blank means unchanged since the last reading."""
-    t = T.telemetry_from(spark, folder).select("asset_id", "ts", *T.KEY_SENSORS)
+    t = T.telemetry_hours(spark, folder).select("asset_id", scan.HOUR, "ts", *T.KEY_SENSORS)
     return ordered.forward_fill(t, ["asset_id"], list(T.KEY_SENSORS)).select("asset_id", "ts", *T.KEY_SENSORS)
 
 
@@ -104,22 +104,21 @@ def filter_operating_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sessionize_gap_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run ids at gaps of 10, 60 and 10,000 s."""
-    t = T.telemetry_from(spark, folder).select("asset_id", "ts")
+    t = T.telemetry_hours(spark, folder).select("asset_id", scan.HOUR, "ts")
     gaps = {"session_10": 10, "session_60": 60, "session_10000": 10000}
     return ordered.sessionize_gap(t, ["asset_id"], gaps).select("asset_id", "ts", *gaps)
 
 
 def sessionize_reset_job(spark: SparkSession, folder: str) -> DataFrame:
     """Belt cycles: a new cycle wherever the filled belt-travel counter drops."""
-    t = T.telemetry_from(spark, folder).select("asset_id", "ts", "belt_ft")
+    t = T.telemetry_hours(spark, folder).select("asset_id", scan.HOUR, "ts", "belt_ft")
     t = ordered.forward_fill(t, ["asset_id"], ["belt_ft"])
     return ordered.sessionize_reset(t, ["asset_id"], "belt_ft").select("asset_id", "ts", "belt_ft", "cycle_id")
 
 
 def session_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each operating session's size and extent, and whether it meets the minimum length."""
-    kept = T.fill_and_filter(T.repaired_from(spark, folder))
-    sessions = T.operating_sessions(kept.select("asset_id", "ts"))
+    sessions = T.operating_sessions(T.kept_hours(spark, folder).select("asset_id", scan.HOUR, "ts"))
     return T.session_sizes(sessions).select("asset_id", "session_id", "rows", "first_ts", "last_ts", "kept")
 
 
@@ -219,7 +218,7 @@ def yield_from_loi_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_cadence_job(spark: SparkSession, folder: str) -> DataFrame:
     """Anchor rows that start a stretch of one-minute readings."""
-    t = T.telemetry_from(spark, folder).select("asset_id", "ts")
+    t = T.telemetry_hours(spark, folder).select("asset_id", scan.HOUR, "ts")
     return T.cadence_anchors(t).select("asset_id", "ts")
 
 
@@ -228,7 +227,7 @@ ROLLED = ("feeder", "speed", "neg_ma")
 
 def rolling_mean_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Trailing 10-row means of key sensors within each session."""
-    c = T.clean_from(spark, folder).select("asset_id", "session_id", "ts", *ROLLED)
+    c = T.clean_hours(spark, folder).select("asset_id", scan.HOUR, "session_id", "ts", *ROLLED)
     c = ordered.run_position(c, ["asset_id", "session_id"], "ts", "_rp")
     d = ordered.rolling_mean(c, ["asset_id", "session_id"], "_rp", list(ROLLED), n)
     return d.select("asset_id", "ts", *ROLLED, *[f"{x}_full" for x in ROLLED])
@@ -236,14 +235,14 @@ def rolling_mean_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
 
 def backward_fill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean row's next lab yield in its session."""
-    c = T.clean_from(spark, folder).select("asset_id", "session_id", "ts", "lab_yield")
+    c = T.clean_hours(spark, folder).select("asset_id", scan.HOUR, "session_id", "ts", "lab_yield")
     d = ordered.backward_fill(c, ["asset_id", "session_id"], {"next_yield": F.col("lab_yield")})
     return d.select("asset_id", "ts", "session_id", "next_yield")
 
 
 def lead_target_job(spark: SparkSession, folder: str, lag: int = 6) -> DataFrame:
     """Lab yield moved ``lag`` rows earlier within each session."""
-    c = T.clean_from(spark, folder).select("asset_id", "session_id", "ts", "lab_yield")
+    c = T.clean_hours(spark, folder).select("asset_id", scan.HOUR, "session_id", "ts", "lab_yield")
     c = ordered.run_position(c, ["asset_id", "session_id"], "ts", "_rp")
     d = ordered.shift_rows(c, ["asset_id", "session_id"], "_rp", {"lead_yield": ("lab_yield", -lag)})
     return d.select("asset_id", "ts", "lead_yield")
