@@ -34,7 +34,7 @@ def stream_ingest_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated raw lines (latest row_no per asset and time); lines without a time go to the quarantine sink, once each."""
     base = new_output_dir(spark, "ingest")
     raw, quarantine = f"{base}/raw", f"{base}/quarantine"
-    X.run_batches(X.export_stream(spark, X.single_file_glob(table_path(folder, "separator_log"))), f"{base}/checkpoint", X.ingest_batch(raw, quarantine))
+    X.run_batches(X.export_stream(spark, X.single_file_glob(table_path(folder, "separator_log")), None), f"{base}/checkpoint", X.ingest_batch(raw, quarantine))
     X.write_sink(X.quarantined(spark, quarantine), f"{base}/final/quarantine")
     return X.write_sink(X.deduplicated_raw(spark, raw), f"{base}/final/raw")
 
@@ -42,14 +42,14 @@ def stream_ingest_telemetry_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_state_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset, the latest known value of each key sensor, the last time and the line count."""
     checkpoint, out = _paths(spark, "latest-state")
-    X.run_batches(X.export_stream(spark, X.single_file_glob(table_path(folder, "separator_log"))), checkpoint, X.latest_batch(f"{out}/state", f"{out}/lines"))
+    X.run_batches(X.export_stream(spark, X.single_file_glob(table_path(folder, "separator_log")), None), checkpoint, X.latest_batch(f"{out}/state", f"{out}/lines"))
     return X.merge_latest(X.read_batches(spark, f"{out}/state"), X.read_batches(spark, f"{out}/lines"))
 
 
 def stream_hourly_asset_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly per-asset lines, mean belt speed and valid yield samples; each hour is written once, when its input has ended."""
     checkpoint, out = _paths(spark, "hourly")
-    X.run_batches(X.export_stream(spark, X.single_file_glob(table_path(folder, "separator_log"))), checkpoint, X.partial_batch(out, X.hourly_partial))
+    X.run_batches(X.export_stream(spark, X.single_file_glob(table_path(folder, "separator_log")), None), checkpoint, X.partial_batch(out, X.hourly_partial))
     return X.write_sink(X.merge_hourly(X.read_batches(spark, out)), f"{out}-final")
 
 
@@ -65,7 +65,7 @@ def upsert_telemetry(spark: SparkSession, source: str, folder: str, base: str) -
         return T.load_telemetry(batch, tag_map, catalog).telemetry
 
     handle = X.upsert_batch(f"{base}/target", f"{base}/progress", f"{base}/quarantine", type_lines)
-    X.run_batches(X.export_stream(spark, source), f"{base}/checkpoint", handle)
+    X.run_batches(X.export_stream(spark, source, None), f"{base}/checkpoint", handle)
     return X.merged_target(spark, f"{base}/target", UPSERT_COLUMNS)
 
 

@@ -23,6 +23,9 @@ from ..sources.tables import SEPARATOR_LOG_SCHEMA
 
 KEY_SENSORS = ("ash_feeder_pv", "belt_speed_pv", "belt_gap", "hv_neg_ma", "hv_pos_ma")
 
+#: Most bytes that one micro-batch reads.  Each batch writes several tables, so one per file would spend its time on that.
+BATCH_SIZE = 128 << 20
+
 
 def single_file_glob(path: str) -> str:
     """A glob matching exactly one file: the file stream source takes folders and globs, not single files."""
@@ -30,9 +33,14 @@ def single_file_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def export_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The export (a folder or glob of Parquet files) as a stream with its declared schema."""
-    return spark.readStream.schema(SEPARATOR_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def export_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The export (a folder or glob of Parquet files) as a stream with its declared schema.
+
+    A micro-batch takes ``files_per_trigger`` files; with None it takes files up
+    to ``BATCH_SIZE``, however small they are.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_SIZE)
+    return spark.readStream.schema(SEPARATOR_LOG_SCHEMA).option(*limit).parquet(path)
 
 
 def batch_path(root: str, batch_id: int) -> str:

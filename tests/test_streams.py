@@ -86,3 +86,10 @@ def test_upsert_resumes_and_records_progress(spark, sf0001):
     final = ST.upsert_telemetry(spark, landing, sf0001, base)
     assert X.last_merged_row(spark, f"{base}/progress") > first
     assert_same(final, duck(sf0001), ST.UPSERT_TELEMETRY_SQL)
+
+
+def test_small_files_share_a_batch(spark, sf0001):
+    landing, base = tempfile.mkdtemp(), tempfile.mkdtemp()
+    read_table(spark, sf0001, "separator_log").repartition(4).write.mode("overwrite").parquet(landing)
+    ST.upsert_telemetry(spark, landing, sf0001, base)
+    assert len([d for d in os.listdir(f"{base}/target") if d.startswith("batch=")]) == 1
