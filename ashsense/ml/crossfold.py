@@ -9,7 +9,7 @@ the final fit and the holdout score.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,22 +32,8 @@ def part_of(pos: Column, n_train: Column, folds: int = FOLDS) -> Column:
     return F.when(pos < n_train, part).otherwise(0).cast("int")
 
 
-class Moments:
-    """Count, means, centred cross-products and ranges of the features and, last, the target."""
-
-    def __init__(self, n: int, mean: np.ndarray, cross: np.ndarray, low: np.ndarray, high: np.ndarray):
-        self.n, self.mean, self.cross, self.low, self.high = n, mean, cross, low, high
-
-    @classmethod
-    def of(cls, row: pd.Series, p: int) -> Moments:
-        n, xx, xy, mean, _ = pls.matrices(row, p, scale_features=False)
-        cross = np.block([[xx, xy[:, None]], [xy[None, :], np.array([[row["yy"]]])]])
-        return cls(n, np.append(mean, row["y_mean"]), cross, np.array(row["low"], dtype=float), np.array(row["high"], dtype=float))
-
-    def __add__(self, other: Moments) -> Moments:
-        n, off = self.n + other.n, other.mean - self.mean
-        cross = self.cross + other.cross + np.outer(off, off) * (self.n * other.n / n)
-        return Moments(n, self.mean + off * (other.n / n), cross, np.minimum(self.low, other.low), np.maximum(self.high, other.high))
+class Moments(pls.Moments):
+    """Moments of the features and, last, the target, with the models that they give."""
 
     def candidates(self, scaled: bool, most: int) -> list[np.ndarray]:
         """Slopes of the models with 1, 2, ... components; none for a target or sensors that don't vary."""
@@ -90,7 +76,14 @@ def _search(parts: dict[int, Moments], most: int) -> tuple:
     return scaled, len(path), number(means.get((scaled, c), np.nan)), n, m, number(r2), number(rmse), float(every.mean[-1] - slopes @ every.mean[:-1]), slopes.tolist()
 
 
-def tune(rows: DataFrame, features: Sequence[str], target: str, keys: Sequence[str] = ("asset_id",), most: int | None = None) -> DataFrame:
+def tune(
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    keys: Sequence[str] = ("asset_id",),
+    most: int | None = None,
+    choices: Mapping[float, Sequence[str]] | None = None,
+) -> DataFrame:
     """One tuned model per group of ``keys``.
 
     ``rows`` has ``part`` (see :func:`part_of`; 0 is held out) and no nulls in
@@ -98,15 +91,23 @@ def tune(rows: DataFrame, features: Sequence[str], target: str, keys: Sequence[s
     one per feature) have the best mean R-squared ``cv_r2`` over the folds.
     ``r2`` and ``rmse`` are those of the held-out rows, which have no part in
     the choice.  A group too small for any model keeps its row, with nulls.
+    With ``choices``, there is one model for each ``choice`` of some of the
+    features, all from the same sums.
     """
-    keys, p = list(keys), len(features)
-    schema = T.StructType([rows.schema[k] for k in keys] + list(T.StructType.fromDDL(_RESULT).fields))
-
-    def per_group(parts: pd.DataFrame) -> pd.DataFrame:
-        found = _search({int(row["part"]): Moments.of(row, p) for _, row in parts.iterrows()}, most or p)
-        return pd.DataFrame([[*parts[keys].iloc[0], *found]], columns=schema.names)
-
-    return pls.moments_with_target(rows, [*keys, "part"], features, target).groupBy(*keys).applyInPandas(per_group, schema)
+    keys, features = list(keys), list(features)
+    numbered = {choice: [*map(features.index, columns), len(features)] for choice, columns in (choices or {None: features}).items()}
+    chosen = [T.StructField("choice", T.DoubleType())] if choices else []
+    schema = T.StructType([rows.schema[k] for k in keys] + chosen + list(T.StructType.fromDDL(_RESULT).fields))
+
+    def per_group(sums: pd.DataFrame) -> pd.DataFrame:
+        parts = {int(part): Moments.total(found, len(features) + 1) for part, found in sums.groupby("part")["moments"]}
+        out = []
+        for choice, at in numbered.items():
+            found = _search({part: whole.of_columns(at) for part, whole in parts.items()}, most or len(at) - 1)
+            out.append([*sums[keys].iloc[0], *([choice] if choices else []), *found])
+        return pd.DataFrame(out, columns=schema.names)
+
+    return pls.moments(rows, [*keys, "part"], features, target).groupBy(*keys).applyInPandas(per_group, schema)
 
 
 def predicted(features: Sequence[str]) -> Column:

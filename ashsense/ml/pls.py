@@ -1,11 +1,10 @@
 """Partial least squares regression (PLS1) per group, from cross-product moments.
 
 PLS1 depends on the data only through the centred cross-products of the
-standardised features and the target, so the heavy work is one grouped
-aggregate over the training rows (partial aggregation before the shuffle,
-whatever the size of a group).  The small per-group linear algebra, on a
-matrix of features x features, runs in ``applyInPandas`` over one row of
-moments per group.  The components follow the kernel form of the NIPALS
+standardised features and the target, so the heavy work is one pass that sums
+up the training rows in each task, whatever the size of a group.  The small
+per-group linear algebra, on a matrix of features x features, runs in
+``applyInPandas`` over the few rows of moments of a group.  The components follow the kernel form of the NIPALS
 algorithm, which gives the same weights, loadings and coefficients as
 deflating the data matrix.  Scoring is a plain column expression joined
 with the fitted weights, so it stays in generated code.
@@ -13,7 +12,7 @@ with the fitted weights, so it stays in generated code.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.stats import HELD_GROUPS
+
 # Output of a fit: one row per group and feature.
 MODEL_SCHEMA = T.StructType(
     [
@@ -33,60 +34,90 @@ MODEL_SCHEMA = T.StructType(
         T.StructField("intercept", T.DoubleType()),
         T.StructField("y_mean", T.DoubleType()),
         T.StructField("n", T.LongType()),
+        T.StructField("q", T.DoubleType()),
     ]
 )
 
 
-def moments(df: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """Per group: n, feature and target means, and centred cross-products (two passes, for accuracy).
+class Moments:
+    """Count, means, centred cross-products and ranges of some columns, for rows that were summed up together."""
+
+    def __init__(self, n: int, mean: np.ndarray, cross: np.ndarray, low: np.ndarray, high: np.ndarray):
+        self.n, self.mean, self.cross, self.low, self.high = n, mean, cross, low, high
+
+    @classmethod
+    def of_rows(cls, x: np.ndarray) -> Moments:
+        """Moments of the rows of ``x``.  Values are taken relative to the smallest, so a constant has squares of exactly 0."""
+        low = x.min(axis=0)
+        off = x - low
+        mean = off.mean(axis=0)
+        off -= mean
+        return cls(len(x), low + mean, off.T @ off, low, x.max(axis=0))
+
+    def packed(self) -> np.ndarray:
+        return np.concatenate([[self.n], self.mean, self.low, self.high, self.cross[np.triu_indices(len(self.mean))]])
+
+    @classmethod
+    def total(cls, parts: Iterable[np.ndarray], width: int) -> Moments:
+        """The moments of all rows behind packed ``parts`` over ``width`` columns."""
+        found = []
+        for part in parts:
+            n, (mean, low, high), upper = int(part[0]), np.reshape(part[1 : 3 * width + 1], (3, width)), np.zeros((width, width))
+            upper[np.triu_indices(width)] = part[3 * width + 1 :]
+            found.append(cls(n, mean, upper + np.triu(upper, 1).T, low, high))
+        return sum(found[1:], found[0])
+
+    def __add__(self, other: Moments) -> Moments:
+        n, off = self.n + other.n, other.mean - self.mean
+        cross = self.cross + other.cross + np.outer(off, off) * (self.n * other.n / n)
+        return type(self)(n, self.mean + off * (other.n / n), cross, np.minimum(self.low, other.low), np.maximum(self.high, other.high))
 
-    ``constant`` marks features with one value: their sums of products are
-    rounding errors, not variation.
+    def of_columns(self, at: Sequence[int]) -> Moments:
+        return type(self)(self.n, self.mean[at], self.cross[np.ix_(at, at)], self.low[at], self.high[at])
+
+
+def moments(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
+    """Packed ``moments`` of the features and, last, the target; :meth:`Moments.total` adds up the few rows of a group.
+
+    ``rows`` has no nulls in them; rows without a key are left out.  Rows of a
+    group are brought together first, and a large group is spread over several
+    tasks, so what travels are the rows themselves and a few sums per group.
     """
     keys = list(keys)
-    p = len(features)
-    means = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(target).alias("y_mean"),
-        *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
-        F.array(*[F.min(f) == F.max(f) for f in features]).alias("constant"),
-    )
-    d = df.join(means, on=keys, how="inner")
-    cx = [F.col(f) - F.col(f"m{i}") for i, f in enumerate(features)]
-    cy = F.col(target) - F.col("y_mean")
-    aggs = [F.sum(cx[i] * cx[j]).alias(f"xx{i}_{j}") for i in range(p) for j in range(i, p)]
-    aggs += [F.sum(cx[i] * cy).alias(f"xy{i}") for i in range(p)]
-    c = d.groupBy(*keys).agg(*aggs)
-    return means.join(c, on=keys, how="inner")
-
-
-def moments_with_target(rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """:func:`moments`, with the target's own sum of squares and the range of each column, the target last."""
-    spread = rows.groupBy(*by).agg(
-        (F.var_pop(target) * F.count("*")).alias("yy"),
-        F.array(*[F.min(c) for c in (*features, target)]).alias("low"),
-        F.array(*[F.max(c) for c in (*features, target)]).alias("high"),
-    )
-    return moments(rows, by, features, target).join(spread, list(by))
-
-
-def matrices(row: pd.Series, p: int, scale_features: bool = True) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Count, cross-products of (scaled) features and with the target, means and scales from a row of moments."""
-    n = int(row["n"])
-    xx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xx[i, j] = xx[j, i] = row[f"xx{i}_{j}"]
-    xy = np.array([row[f"xy{i}"] for i in range(p)], dtype=float)
-    constant = np.array([bool(c) for c in row["constant"]])
-    xx[constant] = xx[:, constant] = xy[constant] = 0.0
-    mean = np.array([row[f"m{i}"] for i in range(p)], dtype=float)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        std = np.sqrt(np.diag(xx) / (n - 1)) if n > 1 else np.full(p, np.nan)
+    rows = rows.na.drop(subset=keys).select(*keys, *features, target).hint("rebalance", *keys)
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple, Moments] = {}
+
+        def passed_on() -> pd.DataFrame:
+            return pd.DataFrame([[*key, found.packed()] for key, found in held.items()], columns=[*keys, "moments"])
+
+        for batch in batches:
+            values = batch.iloc[:, len(keys) :].to_numpy(dtype=float)
+            for key, at in batch.groupby(keys, sort=False).indices.items():
+                key, found = key if isinstance(key, tuple) else (key,), Moments.of_rows(values[at])
+                held[key] = held[key] + found if key in held else found
+            if len(held) > HELD_GROUPS:
+                yield passed_on()
+                held.clear()
+        if held:
+            yield passed_on()
+
+    return rows.mapInPandas(summed, T.StructType([*[rows.schema[k] for k in keys], T.StructField("moments", T.ArrayType(T.DoubleType()))]))
+
+
+def matrices(found: Moments, scale_features: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cross-products of (scaled) features and with the target, means and scales; the target is the last column.
+
+    Features with one value have no variation to scale.
+    """
+    p = len(found.mean) - 1
+    varies = found.high[:p] > found.low[:p]
+    xx = np.where(np.outer(varies, varies), found.cross[:p, :p], 0.0)
+    xy = np.where(varies, found.cross[:p, p], 0.0)
+    std = np.sqrt(np.diag(xx) / (found.n - 1)) if found.n > 1 else np.zeros(p)
     scale = np.where(np.isfinite(std) & (std > 0), std, 1.0) if scale_features else np.ones(p)
-    zz = xx / np.outer(scale, scale)
-    zy = xy / scale
-    return n, zz, zy, mean, scale
+    return xx / np.outer(scale, scale), xy / scale, found.mean[:p], scale
 
 
 def pls1_path(zz: np.ndarray, zy: np.ndarray, k: int) -> list[np.ndarray]:
@@ -127,61 +158,26 @@ def fit(mom: DataFrame, keys: Sequence[str], features: Sequence[str], components
     """One row per group and feature with means, scales, first weights and coefficients.
 
     Groups with fewer than two rows are left out.  ``weight`` is NULL when
-    Z'y is zero (no direction to fit).
+    Z'y is zero (no direction to fit).  ``q`` = (w'Z'y) / (w'Z'Z w) is the
+    target's loading on the first component.
     """
-    keys = list(keys)
-    p = len(features)
-    names = list(features)
-    key_fields = [f for f in mom.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + list(MODEL_SCHEMA.fields))
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, row in pdf.iterrows():
-            n, zz, zy, mean, scale = matrices(row, p)
-            if n < 2:
-                continue
-            b, w = pls1(zz, zy, components)
-            raw = b / scale
-            intercept = float(row["y_mean"]) - float(raw @ mean)
-            for i in range(p):
-                rec = {k: row[k] for k in keys}
-                rec.update(
-                    feature=names[i],
-                    mean=float(mean[i]),
-                    scale=float(scale[i]),
-                    weight=None if np.isnan(w[i]) else float(w[i]),
-                    coef_scaled=float(b[i]),
-                    coef_raw=float(raw[i]),
-                    intercept=intercept,
-                    y_mean=float(row["y_mean"]),
-                    n=n,
-                )
-                out.append(rec)
-        return pd.DataFrame(out, columns=[f.name for f in schema.fields])
+    keys, names = list(keys), list(features)
+    schema = T.StructType([mom.schema[k] for k in keys] + list(MODEL_SCHEMA.fields))
+
+    def per_group(parts: pd.DataFrame) -> pd.DataFrame:
+        found = Moments.total(parts["moments"], len(names) + 1)
+        if found.n < 2:
+            return pd.DataFrame(columns=schema.names)
+        zz, zy, mean, scale = matrices(found)
+        b, w = pls1(zz, zy, components)
+        spread, y_mean = w @ zz @ w, float(found.mean[-1])
+        model = {"feature": names, "mean": mean, "scale": scale, "weight": w, "coef_scaled": b, "coef_raw": b / scale}
+        model |= {"intercept": y_mean - float(b / scale @ mean), "y_mean": y_mean, "n": found.n, "q": w @ zy / spread if spread > 0 else np.nan}
+        return pd.DataFrame({k: parts[k].iloc[0] for k in keys} | model)[schema.names]
 
     return mom.groupBy(*keys).applyInPandas(per_group, schema)
 
 
-def one_component_q(mom: DataFrame, model: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """q = (w'Z'y) / (w'Z'Z w) of the one-component model, per group."""
-    keys = list(keys)
-    p = len(features)
-    w = model.groupBy(*keys).pivot("feature", list(features)).agg(F.first("weight"))
-    w = w.select(*keys, *[F.col(f).alias(f"w{i}") for i, f in enumerate(features)])
-    s = model.groupBy(*keys).pivot("feature", list(features)).agg(F.first("scale"))
-    s = s.select(*keys, *[F.col(f).alias(f"s{i}") for i, f in enumerate(features)])
-    d = mom.join(w, on=keys).join(s, on=keys)
-    num = sum((F.col(f"w{i}") * F.col(f"xy{i}") / F.col(f"s{i}") for i in range(p)), F.lit(0.0))
-    terms = []
-    for i in range(p):
-        for j in range(i, p):
-            factor = 1.0 if i == j else 2.0
-            terms.append(F.lit(factor) * F.col(f"w{i}") * F.col(f"w{j}") * F.col(f"xx{i}_{j}") / (F.col(f"s{i}") * F.col(f"s{j}")))
-    den = sum(terms, F.lit(0.0))
-    return d.select(*keys, F.try_divide(num, den).alias("q"))
-
-
 def wide_model(model: DataFrame, keys: Sequence[str], features: Sequence[str], value: str) -> DataFrame:
     """Per group, one column per feature of ``value`` (with the group's intercept, mean target and q if present)."""
     keys = list(keys)
@@ -215,26 +211,18 @@ def fit_path(mom: DataFrame, keys: Sequence[str], features: Sequence[str], max_c
 
     A component count the data cannot support (X'y already zero) is left out.
     """
-    keys = list(keys)
-    p = len(features)
-    names = list(features)
-    key_fields = [f for f in mom.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + list(PATH_SCHEMA.fields))
+    keys, names = list(keys), list(features)
+    schema = T.StructType([mom.schema[k] for k in keys] + list(PATH_SCHEMA.fields))
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_group(parts: pd.DataFrame) -> pd.DataFrame:
+        found, key = Moments.total(parts["moments"], len(names) + 1), [parts[k].iloc[0] for k in keys]
         out = []
-        for _, row in pdf.iterrows():
-            if int(row["n"]) < 2:
-                continue
-            for scaled in scalings:
-                _, zz, zy, mean, scale = matrices(row, p, scaled)
-                for k, b in enumerate(pls1_path(zz, zy, max_components), start=1):
-                    raw = b / scale
-                    intercept = float(row["y_mean"]) - float(raw @ mean)
-                    for i in range(p):
-                        rec = {c: row[c] for c in keys}
-                        rec.update(scaled=bool(scaled), components=k, feature=names[i], coef_scaled=float(b[i]), coef_raw=float(raw[i]), intercept=intercept)
-                        out.append(rec)
-        return pd.DataFrame(out, columns=[f.name for f in schema.fields])
+        for scaled in scalings if found.n >= 2 else ():
+            zz, zy, mean, scale = matrices(found, scaled)
+            for k, b in enumerate(pls1_path(zz, zy, max_components), start=1):
+                raw = b / scale
+                intercept = float(found.mean[-1]) - float(raw @ mean)
+                out += [(*key, bool(scaled), k, name, float(b[i]), float(raw[i]), intercept) for i, name in enumerate(names)]
+        return pd.DataFrame(out, columns=schema.names)
 
     return mom.groupBy(*keys).applyInPandas(per_group, schema)

@@ -45,29 +45,28 @@ def nightly_backtest(rows: DataFrame, features: Sequence[str], target: str, key:
     """
     p = len(features)
 
-    def walk(days: pd.DataFrame) -> pd.DataFrame:
+    def walk(sums: pd.DataFrame) -> pd.DataFrame:
         n, mean, cross = 0, np.zeros(p + 1), np.zeros((p + 1, p + 1))
         low, high = np.full(p + 1, np.inf), np.full(p + 1, -np.inf)
         out = []
-        for _, day in days.sort_values("day").iterrows():
-            m, xx, xy, x_mean, _ = pls.matrices(day, p, scale_features=False)
-            today = np.block([[xx, xy[:, None]], [xy[None, :], np.array([[day["yy"]]])]])
-            off = np.append(x_mean, day["y_mean"]) - mean
+        for day, parts in sums.groupby("day"):
+            today = pls.Moments.total(parts["moments"], p + 1)
+            m, off = today.n, today.mean - mean
             slopes = _slopes(n, cross, high > low)
             rmse = bias = np.nan
             if slopes is not None:
                 error = np.append(slopes, -1.0)
                 bias = error @ off
-                rmse = np.sqrt(max(0.0, error @ today @ error) / m + bias**2)
-            out.append((day[key], day["day"], n, m, rmse, bias))
-            cross += today + np.outer(off, off) * (n * m / (n + m))
+                rmse = np.sqrt(max(0.0, error @ today.cross @ error) / m + bias**2)
+            out.append((sums[key].iloc[0], day, n, m, rmse, bias))
+            cross += today.cross + np.outer(off, off) * (n * m / (n + m))
             mean += off * (m / (n + m))
             n += m
-            low, high = np.minimum(low, day["low"]), np.maximum(high, day["high"])
+            low, high = np.minimum(low, today.low), np.maximum(high, today.high)
         return pd.DataFrame(out, columns=[key, "day", "n_train", "samples", "rmse", "bias"])
 
     dated = rows.select(key, utc_day("ts").alias("day"), target, *features)
-    return pls.moments_with_target(dated, (key, "day"), features, target).groupBy(key).applyInPandas(walk, f"{key} long, day date, n_train long, samples long, rmse double, bias double")
+    return pls.moments(dated, (key, "day"), features, target).groupBy(key).applyInPandas(walk, f"{key} long, day date, n_train long, samples long, rmse double, bias double")
 
 
 def nightly_retrain_backtest_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,14 +65,17 @@ def loi_study(clean: DataFrame, features: Sequence[str] = SENSORS, target: str =
 
     Samples further than three standard deviations from the asset's mean are
     left out, as are those at which a current isn't positive.  The earliest 80%
-    of the rest train.  All lambdas are searched at once, each with its own
-    moments, and the later samples have no part in the choice.
+    of the rest train.  Each lambda's currents are columns of their own, so one
+    pass sums up the samples for all lambdas, and the later samples have no
+    part in the choice.
     """
     rows = _complete(clean.where(F.col(target) != 0), target, features)
     rows = earliest_train(sigma_filter(rows, target).where(" and ".join(f"{c} > 0" for c in currents)), 0.8)
-    tried = cut_lineage(rows, "loi-study").withColumn("lambda", F.explode(F.array(*map(F.lit, LAMBDAS))))
-    tried = tried.withColumns({c: boxcox(c, F.col("lambda")) for c in currents})
-    models = crossfold.tune(tried, features, target, ["asset_id", "lambda"])
+    bent = {(c, power): f"{c}_{i}" for i, power in enumerate(LAMBDAS) for c in currents}
+    rows = cut_lineage(rows, "loi-study").withColumns({name: boxcox(c, power) for (c, power), name in bent.items()})
+    choices = {power: [bent.get((f, power), f) for f in features] for power in LAMBDAS}
+    columns = list(dict.fromkeys(c for choice in choices.values() for c in choice))
+    models = crossfold.tune(rows, columns, target, choices=choices).withColumnRenamed("choice", "lambda")
     columns = ["lambda", "scaled", "components", "cv_r2", "n_train", "m", "r2", "rmse", "intercept", "slopes"]
     # Of equal scores, the lambda that changes the readings least wins.
     rank = F.struct(F.col("cv_r2").isNotNull(), "cv_r2", -F.abs(F.col("lambda") - 1))

@@ -56,6 +56,18 @@ def test_search_equals_direct_refits(spark):
         assert r.slopes[3] == 0
 
 
+def test_choices_of_features_share_one_pass(spark):
+    _, df = samples(spark, [60, 47])
+    rows = studies.earliest_train(df, 0.7).withColumn("bent", F.exp("f0"))
+    found = crossfold.tune(rows, ["f0", "f1", "f2", "bent"], "y", choices={1.0: ["f0", "f1", "f2"], 2.0: ["bent", "f2"]})
+    got = {(r.asset_id, r.choice): r for r in found.collect()}
+    assert len(got) == 4
+    for choice, features in ((1.0, ["f0", "f1", "f2"]), (2.0, ["bent", "f2"])):
+        for r in crossfold.tune(rows, features, "y").collect():
+            same = got[r.asset_id, choice]
+            assert (same.scaled, same.components, same.slopes) == (r.scaled, r.components, pytest.approx(r.slopes))
+
+
 def test_random_parts(spark):
     _, df = samples(spark, [60, 4])
     parts = {}
