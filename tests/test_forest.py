@@ -38,6 +38,24 @@ def test_planted_importance(spark, rows):
         assert shares["ac"[asset % 2]] > 0.8 and sorted(shares, key=shares.get)[-2] == "b"
 
 
+def test_rows_are_kept_once_for_all_trees(rows, monkeypatch):
+    """Blocks of an asset agree with the asset as a whole, and no table grows with rows times trees."""
+    written = []
+
+    def counted(df, name):
+        kept = cut(df, name)
+        written.append(kept.count())
+        return kept
+
+    cut = forest.cut_lineage
+    monkeypatch.setattr(forest, "cut_lineage", counted)
+    found = lambda: {(r.asset_id, r.feature): r.importance for r in forest.importances(rows.where("asset_id < 3"), FEATURES, trees=20, depth=3, order=["ts"]).collect()}
+    whole = found()
+    assert max(written) == 3 * 150
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 40)
+    assert found() == pytest.approx(whole)
+
+
 def test_split_is_the_best_one(spark):
     pick = np.random.default_rng(4)
     state = [(int(pick.integers(2)), int(pick.integers(1, 3)), int(pick.integers(1, 4)), int(pick.integers(0, 3)), float(pick.normal()), [int(v) for v in pick.integers(0, 5, 3)]) for _ in range(400)]
