@@ -99,3 +99,20 @@ def test_ward_tree_has_all_rows_at_the_top(spark):
     assert top.rows == 300 and math.isclose(top.centre["gap"], 5.0)
     assert sum(r.rows for r in nodes.values() if r.left is None) == 300
     assert ward.ward_tree(rows.limit(0), ["speed", "gap"]).count() == 0
+
+
+def test_ward_tree_reads_few_rows_a_task(spark, monkeypatch):
+    """Small files are not packed into tasks by their size alone."""
+    tasks = []
+
+    class Spied(ward.KMeans):
+        def fit(self, points):
+            tasks.append(points.rdd.getNumPartitions())
+            return super().fit(points)
+
+    monkeypatch.setattr(ward, "KMeans", Spied)
+    monkeypatch.setattr(ward, "TASK_ROWS", 10)
+    rows = spark.range(0, 400, 1, 40).selectExpr("id % 3 * 10.0D AS speed", "id / 7 AS gap")
+    ward.ward_tree(rows, ["speed", "gap"], states=4)
+    assert tasks == [40]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
