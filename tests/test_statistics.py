@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import statistics
 
+import numpy as np
 import pytest
 
 from ashsense.operators import stats
@@ -56,6 +57,15 @@ def test_exact_quantiles_on_a_large_group_use_the_bracket(spark):
     assert [got[c] for c in "abcde"] == pytest.approx([q(p) for p in (0.0, 0.1, 0.5, 0.9, 1.0)])
 
 
+def test_exact_quantiles_of_small_groups_beside_a_large_one(spark):
+    groups = {1: [5.0], 2: [4.0, 1.0], 3: [float(i * 7 % 11) for i in range(50)], 4: [float(i * 37 % 10_007) for i in range(stats.SMALL + 1)], 5: [None]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g int, value double")
+    got = {r.g: [r.a, r.b, r.c] for r in stats.exact_quantiles(df, ["g"], "value", [0.0, 0.25, 0.9], ["a", "b", "c"]).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    for g, found in got.items():
+        assert found == pytest.approx(np.quantile(groups[g], [0.0, 0.25, 0.9]))
+
+
 def test_approx_sensor_quantiles_within_rank_tolerance(spark, sf0001):
     got = S.approx_sensor_quantiles_job(spark, sf0001).collect()
     con = duck(sf0001)
